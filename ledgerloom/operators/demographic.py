@@ -89,12 +89,16 @@ def profile_changes_skip_nulls(state: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
+# Day positions start far above the stored rows' position 0 for any real date.
+_DAY_OFFSET = 10_000_000
+
+
 def _positioned(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     """Stored rows at position 0 and day rows at their run date's position."""
     days = day_rows.select(
         "user_id",
         "run_date",
-        (F.datediff("run_date", F.lit(dt.date(1, 1, 1))) + 1).alias("_pos"),
+        (F.datediff("run_date", F.lit(dt.date(1970, 1, 1))) + _DAY_OFFSET).alias("_pos"),
         *STATE_VALUES,
     )
     if state is None:
