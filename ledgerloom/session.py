@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,14 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep state tables, landed lake days and stream checkpoints below it,
-    so that they survive the loss of any executor.  The setting must point to
-    storage every executor can reach; this function never invents one.
+    so that they survive the loss of any executor.  On a cluster the setting
+    must point to storage every executor can reach, and it is never invented.
+    Only a single-machine session (``local`` master), which has no other
+    executors, gets a private folder when the setting is absent.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get(CHECKPOINT_KEY, None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="ledgerloom-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
