@@ -212,31 +212,51 @@ def promotion_store(spark: SparkSession, root: str, location: str | None = None)
                       base=t.path("promotion_state"))
 
 
+# Each day summary is cached while its merge runs (the key lookup and the
+# merge both read it) and released once the change set is written.
+
+
+def stored_rows_of(store: StateTable, day: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the day's keys only (a semi-join), so a daily merge
+    never shuffles the whole state table; small key sets are broadcast at
+    runtime by adaptive execution."""
+    return keyed.lookup_by_keys(store.read(), day, key)
+
+
 def merge_demographic(store: StateTable, profiles: DataFrame, genders: DataFrame, run_date: dt.date,
                       skip_nulls: bool = False) -> str:
     """Write the day's winning profile rows into ``store``; returns the change set path."""
-    state = store.read()
-    day = demographic.day_profiles(profiles, genders, run_date)
-    if skip_nulls:
-        wins = demographic.profile_changes_skip_nulls(state, day)
-    else:
-        wins = demographic.profile_changes(state, day)
-    return store.write_changes(_only_real_changes(wins, state, "user_id", DEMOGRAPHIC_COLUMNS))
+    day = demographic.day_profiles(profiles, genders, run_date).persist()
+    try:
+        state = stored_rows_of(store, day, "user_id")
+        if skip_nulls:
+            wins = demographic.profile_changes_skip_nulls(state, day)
+        else:
+            wins = demographic.profile_changes(state, day)
+        return store.write_changes(_only_real_changes(wins, state, "user_id", DEMOGRAPHIC_COLUMNS))
+    finally:
+        day.unpersist()
 
 
 def merge_activity(store: StateTable, qualified_rows: DataFrame, run_date: dt.date) -> str:
     """Write the day's new or changed activity rows into ``store``."""
-    state = store.read()
-    day = activity.day_summary(qualified_rows, run_date)
-    return store.write_changes(activity.activity_changes(state, day))
+    day = activity.day_summary(qualified_rows, run_date).persist()
+    try:
+        state = stored_rows_of(store, day, "user_id")
+        return store.write_changes(activity.activity_changes(state, day))
+    finally:
+        day.unpersist()
 
 
 def merge_promotion(store: StateTable, events: DataFrame, campaigns: DataFrame, run_date: dt.date) -> str:
     """Write the day's winning voucher rows into ``store``."""
-    state = store.read()
-    day = promotion.day_vouchers(events, campaigns, run_date)
-    wins = promotion.voucher_changes(state, day)
-    return store.write_changes(_only_real_changes(wins, state, "voucher_code", PROMOTION_COLUMNS))
+    day = promotion.day_vouchers(events, campaigns, run_date).persist()
+    try:
+        state = stored_rows_of(store, day, "voucher_code")
+        wins = promotion.voucher_changes(state, day)
+        return store.write_changes(_only_real_changes(wins, state, "voucher_code", PROMOTION_COLUMNS))
+    finally:
+        day.unpersist()
 
 
 DEMOGRAPHIC_MERGE_DAY_SQL = f"""
