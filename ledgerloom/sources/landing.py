@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.parsing import blank_to_null, parse_field, strip_one_cr
 from ..schemas import FEED_KEY, FEEDS
@@ -97,3 +99,50 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY).select(
         *LINE_KEY, verdict.alias("verdict"), n_fields.cast("int").alias("n_fields"), "line"
     )
+
+
+def _text_reader(spark: SparkSession, columns: int, sep: str):
+    """A CSV reader that treats every field as raw text: no quoting, header skipped."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(columns)])
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", True)
+        .option("quote", "\u0000")
+        .option("mode", "PERMISSIVE")
+    )
+
+
+def read_feed_files(spark: SparkSession, landing_root: str, feed: str, run_date: dt.date,
+                    strict: bool = False) -> DataFrame:
+    """Typed rows of one feed-day's files in folder ``<landing_root>/<feed>/<yyyy-MM-dd>/``.
+
+    Fields bind by position and each file's first line (its header) is
+    skipped; missing fields are NULL and extra ones dropped; values are
+    parsed as strictly as landing lines.  A missing folder is an empty day,
+    or an error when ``strict``.
+    """
+    schema = FEEDS[feed][1]
+    path = f"{landing_root.rstrip('/')}/{feed}/{run_date.isoformat()}"
+    try:
+        raw = _text_reader(spark, len(schema.fields), "\t").csv(path)
+        raw.schema  # resolves the path now, so a missing folder is caught here
+    except AnalysisException:
+        if strict:
+            raise
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("run_date", T.DateType())]))
+    return raw.select(
+        *[parse_field(F.col(f"_c{i}"), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(schema.fields)],
+        F.lit(run_date).alias("run_date"),
+    )
+
+
+def read_code_file(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
+    """A small code table from a delimited text file with a header line.
+
+    Fields bind by position; the app-name table uses two spaces as separator.
+    """
+    raw = _text_reader(spark, len(schema.fields), sep).csv(path)
+    return raw.select(
+        *[parse_field(F.col(f"_c{i}"), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(schema.fields)]
+    )
