@@ -34,16 +34,23 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A UTC instant from the landing format; impossible dates and times give NULL."""
+    """A UTC instant from the landing format; impossible dates and times give NULL.
+
+    One pattern test gates the value; its parts are then split out and built
+    into an instant in UTC, whatever the session's time zone.
+    """
+    normal = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
+    parts = F.split(normal, "[-: .]")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+        return F.try_element_at(parts, F.lit(i + 1))
 
-    seconds = F.concat(part(6), part(7)).try_cast("decimal(9,6)")
+    seconds = F.concat(part(5), F.lit("."), F.coalesce(part(6), F.lit("0"))).try_cast("decimal(9,6)")
     stamp = F.try_make_timestamp(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"), seconds, F.lit("UTC"),
+        part(0).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"),
+        part(3).try_cast("int"), part(4).try_cast("int"), seconds, F.lit("UTC"),
     )
-    return F.when(text.rlike(TIMESTAMP_PATTERN) & (part(6).try_cast("int") < 60), stamp)
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & (part(5).try_cast("int") < 60), stamp)
 
 
 def parse_field(text: Column, kind: str) -> Column:

@@ -12,7 +12,7 @@ from ..operators import activity
 from ..schemas import FEEDS
 from ..session import prepare, workspace
 from ..sources import lake
-from ..sources.landing import classify_lines, feed_day_lines, parse_feed_lines
+from ..sources.landing import LINE_KEY, classify_lines, feed_day_lines, parse_feed_lines
 from ..sources.tables import Tables
 from . import daily
 from .common import as_date
@@ -36,25 +36,26 @@ def _land_and_read(spark: SparkSession, root: str, feed: str, run_date, lake_roo
     return lake.read_day(spark, lake_root, feed, run_date)
 
 
+def _field_sql(i: int, kind: str) -> str:
+    """DuckDB expression parsing field ``i`` of list ``f`` strictly, NULL when unparsable."""
+    raw = f"nullif(f[{i + 1}], '')"
+    ts = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?Z?$"
+    if kind in ("int", "bigint"):
+        return f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {kind.upper()}) END"
+    if kind == "date":
+        return f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE) END"
+    if kind == "timestamp":
+        return (
+            f"CASE WHEN regexp_matches({raw}, '{ts}') AND CAST(substr({raw}, 18, 2) AS INT) < 60 "
+            f"THEN TRY_CAST(replace(replace({raw}, 'T', ' '), 'Z', '') || '+00' AS TIMESTAMPTZ) END"
+        )
+    return raw
+
+
 def _parse_sql(feed: str, run_date: dt.date) -> str:
     """Reference SQL for parsing one feed-day's lines (DuckDB)."""
     schema = FEEDS[feed][1]
-    ts = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?Z?$")
-
-    def parse(i: int, kind: str) -> str:
-        raw = f"nullif(f[{i + 1}], '')"
-        if kind in ("int", "bigint"):
-            return f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS {kind.upper()}) END"
-        if kind == "date":
-            return f"CASE WHEN regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({raw} AS DATE) END"
-        if kind == "timestamp":
-            return (
-                f"CASE WHEN regexp_matches({raw}, '{ts}') AND CAST(substr({raw}, 18, 2) AS INT) < 60 "
-                f"THEN TRY_CAST(replace(replace({raw}, 'T', ' '), 'Z', '') || '+00' AS TIMESTAMPTZ) END"
-            )
-        return raw
-
-    cols = ", ".join(f"{parse(i, f.dataType.simpleString())} AS {f.name}" for i, f in enumerate(schema.fields))
+    cols = ", ".join(f"{_field_sql(i, f.dataType.simpleString())} AS {f.name}" for i, f in enumerate(schema.fields))
     return f"""
 SELECT {cols}, run_date FROM (
   SELECT run_date, string_split(t, chr(9)) AS f FROM (
@@ -64,6 +65,32 @@ SELECT {cols}, run_date FROM (
 """
 
 
+def _validate_sql() -> str:
+    expected = " ".join(f"WHEN feed = '{feed}' THEN {len(schema.fields)}" for feed, (_, schema) in FEEDS.items())
+    bad = []
+    for feed, (_, schema) in FEEDS.items():
+        key_at = schema.fieldNames().index({"users": "user_id", "transactions": "transaction_id",
+                                            "promotions": "voucher_code"}[feed])
+        checks = [f"nullif(f[{key_at + 1}], '') IS NULL"]
+        for i, fld in enumerate(schema.fields):
+            kind = fld.dataType.simpleString()
+            if kind != "string":
+                checks.append(f"(nullif(f[{i + 1}], '') IS NOT NULL AND ({_field_sql(i, kind)}) IS NULL)")
+        bad.append(f"WHEN feed = '{feed}' THEN ({' OR '.join(checks)})")
+    return f"""
+SELECT feed, run_date, file_name, line_no,
+  CASE WHEN line_no = 1 THEN 'header' WHEN t = '' THEN 'blank'
+       WHEN n IS DISTINCT FROM (CASE {expected} END) THEN 'bad_count'
+       WHEN (CASE {' '.join(bad)} END) THEN 'bad_value' ELSE 'ok' END AS verdict,
+  n AS n_fields
+FROM (
+  SELECT *, CASE WHEN t = '' THEN 0 ELSE len(f) END AS n FROM (
+    SELECT *, string_split(t, chr(9)) AS f FROM (
+      SELECT *, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS t FROM landing_lines)))
+"""
+
+
+VALIDATE_LANDING_LINES_SQL = _validate_sql()
 LAND_USERS_DAY_SQL = _parse_sql("users", DEFAULT_USERS_DAY)
 LAND_TRANSACTIONS_DAY_SQL = _parse_sql("transactions", DEFAULT_TRANSACTIONS_DAY)
 LAND_PROMOTIONS_DAY_SQL = _parse_sql("promotions", DEFAULT_PROMOTIONS_DAY)
@@ -89,10 +116,11 @@ def land_promotions_day(spark: SparkSession, root: str, run_date=DEFAULT_PROMOTI
 def validate_landing_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Classify every landing line and write the bad ones, with their text, to a quarantine table."""
     prepare(spark)
-    classified = classify_lines(Tables(spark, root).landing_lines)
-    path = quarantine or workspace(spark, "quarantine")
-    classified.where(F.col("verdict").isin("bad_count", "bad_value")).write.mode("overwrite").parquet(path)
-    return classified.drop("line")
+    path = quarantine or workspace(spark, "validated_lines")
+    # One pass classifies every line and writes the verdicts, partitioned by
+    # verdict; the quarantine is the bad partitions, with their text.
+    classify_lines(Tables(spark, root).landing_lines).write.mode("overwrite").partitionBy("verdict").parquet(path)
+    return spark.read.parquet(path).select(*LINE_KEY, "verdict", "n_fields")
 
 
 def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, lake_root: str | None = None,

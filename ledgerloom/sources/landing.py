@@ -79,26 +79,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Verdict per landing line: header, blank, bad_count, bad_value or ok.
 
     Keeps the line's text for quarantining.  ``n_fields`` is the number of
-    tab-separated fields, 0 for a blank line.
+    tab-separated fields, 0 for a blank line.  A line's text and fields are
+    computed once, and only its own feed's checks run on it.
     """
-    text = _text()
-    fields = _fields(text)
+    split = lines.dropDuplicates(LINE_KEY).select(*LINE_KEY, "line", _text().alias("_text")).select(
+        "*", _fields(F.col("_text")).alias("_fields")
+    )
+    fields = F.col("_fields")
     expected = F.lit(None).cast("int")
     bad_value = F.lit(None).cast("boolean")
     for feed, (_, schema) in FEEDS.items():
         expected = F.when(F.col("feed") == feed, F.lit(len(schema.fields))).otherwise(expected)
         bad_value = F.when(F.col("feed") == feed, _bad_value(feed, fields)).otherwise(bad_value)
+    text = F.col("_text")
     n_fields = F.when(text == "", 0).otherwise(F.size(fields))
     verdict = (
         F.when(F.col("line_no") == 1, "header")
         .when(text == "", "blank")
-        .when(n_fields != expected, "bad_count")
+        .when(expected.isNull() | (n_fields != expected), "bad_count")
         .when(bad_value, "bad_value")
         .otherwise("ok")
     )
-    return lines.dropDuplicates(LINE_KEY).select(
-        *LINE_KEY, verdict.alias("verdict"), n_fields.cast("int").alias("n_fields"), "line"
-    )
+    return split.select(*LINE_KEY, verdict.alias("verdict"), n_fields.cast("int").alias("n_fields"), "line")
 
 
 def _text_reader(spark: SparkSession, columns: int, sep: str):

@@ -101,17 +101,25 @@ class Progress:
 
 
 class FeedCatchUp:
-    """Merge a feed's arriving rows into a state table, day by day."""
+    """Merge a feed's arriving rows into a state table.
 
-    def __init__(self, spark: SparkSession, work: str, feed: str, store: StateTable,
-                 merge_day: Callable[[DataFrame, dt.date], None],
-                 refold: Callable[[DataFrame], DataFrame] | None):
+    ``fold(state, landed)`` applies every day of ``landed`` to ``state`` in
+    ascending order (a closed form, one pass).  New days are folded onto the
+    stored rows of their keys; a late, partial or replayed day triggers a
+    refold of the starting table over every landed day, unless the merge is
+    order-free (``order_free``), in which case re-applying a day is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, feed: str, store: StateTable, key: str,
+                 start: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], order_free: bool):
         self.spark = spark
         self.feed = feed
         self.lake_root = f"{work}/lake"
         self.store = store
-        self.merge_day = merge_day
-        self.refold = refold
+        self.key = key
+        self.start = start
+        self.fold = fold
+        self.order_free = order_free
         self.progress = Progress(spark, f"{work}/progress")
 
     def lake_feed(self) -> DataFrame:
@@ -131,24 +139,39 @@ class FeedCatchUp:
             .partitionBy("run_date", "epoch")
             .parquet(f"{self.lake_root}/{self.feed}")
         )
+        landed = self.lake_feed()
         in_order = not replay and (last is None or days[0] > last)
-        if self.refold is None or in_order:
-            landed = self.lake_feed()
-            for day in days:
-                self.merge_day(landed.where(F.col("run_date") == F.lit(day)), day)
+        if self.order_free or in_order:
+            affected = landed.where(F.col("run_date").isin(days)).persist()
+            try:
+                stored = self.store.read()
+                keys = affected.select(self.key).where(F.col(self.key).isNotNull())
+                current = stored.join(keys, self.key, "left_semi")
+                folded = self.fold(current, affected)
+                self.store.write_changes(_differing(folded, current, self.key))
+            finally:
+                affected.unpersist()
         else:
-            self.store.write_changes(self.refold(self.lake_feed()))
+            self.store.write_changes(self.fold(self.start, landed))
         newest = max(days) if last is None else max(max(days), last)
         self.progress.mark(epoch, "done", newest)
 
 
-def _catch_up(spark: SparkSession, root: str, feed: str, table: str, store: StateTable,
-              merge_day, refold, max_files: int | None, work: str | None) -> DataFrame:
-    prepare(spark)
-    work = work or workspace(spark, f"catch_up_{feed}")
-    job = FeedCatchUp(spark, work, feed, store, merge_day, refold)
+def _differing(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Rows that are new or differ (NULL-safe) from the current row of their key."""
+    values = [c for c in rows.columns if c != key]
+    old = current.select(key, F.lit(True).alias("_s"), F.struct(*values).alias("_old"))
+    return (
+        rows.join(old, key, "left")
+        .where(F.col("_s").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
+        .select(*rows.columns)
+    )
+
+
+def _catch_up(spark: SparkSession, root: str, feed: str, table: str, job: FeedCatchUp,
+              max_files: int | None, work: str) -> DataFrame:
     run_until_caught_up(stream_table(spark, root, table, max_files), job.handle, f"{work}/checkpoint")
-    return store.read()
+    return job.store.read()
 
 
 def catch_up_demographic_stream(spark: SparkSession, root: str, max_files: int | None = None,
@@ -158,27 +181,31 @@ def catch_up_demographic_stream(spark: SparkSession, root: str, max_files: int |
     work = work or workspace(spark, "catch_up_users")
     store = daily.demographic_store(spark, root, f"{work}/state")
 
-    def merge_day(rows: DataFrame, day: dt.date) -> None:
-        daily.merge_demographic(store, rows, t.gender_codes, day)
-
-    def refold(landed: DataFrame) -> DataFrame:
+    def fold(state: DataFrame, landed: DataFrame) -> DataFrame:
         rows = demographic.label_profiles(demographic.latest_profile_per_day(landed), t.gender_codes)
-        return demographic.fold_days(t.demographic_state, rows).select(*DEMOGRAPHIC_COLUMNS)
+        return demographic.fold_days(state, rows).select(*DEMOGRAPHIC_COLUMNS)
 
-    return _catch_up(spark, root, "users", "profile_updates", store, merge_day, refold, max_files, work)
+    job = FeedCatchUp(spark, work, "users", store, "user_id", t.demographic_state, fold, order_free=False)
+    return _catch_up(spark, root, "users", "profile_updates", job, max_files, work)
 
 
 def catch_up_activity_stream(spark: SparkSession, root: str, max_files: int | None = None,
                              work: str | None = None) -> DataFrame:
-    """Keep lifetime activity current from transactions arriving as a stream."""
+    """Keep lifetime activity current from transactions arriving as a stream.
+
+    Activity merges are order-free and idempotent for whole days, so every
+    batch folds its affected days, read in full, onto the stored rows.
+    """
     t = Tables(prepare(spark), root)
     work = work or workspace(spark, "catch_up_transactions")
     store = daily.activity_store(spark, root, f"{work}/state")
 
-    def merge_day(rows: DataFrame, day: dt.date) -> None:
-        daily.merge_activity(store, activity.qualifying_transactions(rows, t.transaction_types), day)
+    def fold(state: DataFrame, landed: DataFrame) -> DataFrame:
+        summaries = activity.daily_activity(activity.qualifying_transactions(landed, t.transaction_types))
+        return activity.fold_days(state, summaries).select(*ACTIVITY_COLUMNS)
 
-    return _catch_up(spark, root, "transactions", "wallet_transactions", store, merge_day, None, max_files, work)
+    job = FeedCatchUp(spark, work, "transactions", store, "user_id", t.activity_state, fold, order_free=True)
+    return _catch_up(spark, root, "transactions", "wallet_transactions", job, max_files, work)
 
 
 def catch_up_promotion_stream(spark: SparkSession, root: str, max_files: int | None = None,
@@ -188,14 +215,12 @@ def catch_up_promotion_stream(spark: SparkSession, root: str, max_files: int | N
     work = work or workspace(spark, "catch_up_promotions")
     store = daily.promotion_store(spark, root, f"{work}/state")
 
-    def merge_day(rows: DataFrame, day: dt.date) -> None:
-        daily.merge_promotion(store, rows, t.campaign_terms, day)
-
-    def refold(landed: DataFrame) -> DataFrame:
+    def fold(state: DataFrame, landed: DataFrame) -> DataFrame:
         rows = promotion.newest_per_voucher_day(promotion.voucher_valid_date(landed, t.campaign_terms))
-        return promotion.fold_days(t.promotion_state, rows).select(*PROMOTION_COLUMNS)
+        return promotion.fold_days(state, rows).select(*PROMOTION_COLUMNS)
 
-    return _catch_up(spark, root, "promotions", "voucher_events", store, merge_day, refold, max_files, work)
+    job = FeedCatchUp(spark, work, "promotions", store, "voucher_code", t.promotion_state, fold, order_free=False)
+    return _catch_up(spark, root, "promotions", "voucher_events", job, max_files, work)
 
 
 TRANSACTION_DELIVERIES_STREAM_SQL = """

@@ -16,6 +16,7 @@ from ledgerloom.sources.landing import classify_lines, parse_feed_lines
 from .conftest import assert_same
 
 CASES = [
+    (landing.validate_landing_lines, landing.VALIDATE_LANDING_LINES_SQL),
     (landing.land_users_day, landing.LAND_USERS_DAY_SQL),
     (landing.land_transactions_day, landing.LAND_TRANSACTIONS_DAY_SQL),
     (landing.land_promotions_day, landing.LAND_PROMOTIONS_DAY_SQL),
@@ -95,3 +96,18 @@ def test_run_day_twice_changes_nothing(spark, small_dir):
                                                         state_root=state_root).collect()}
     assert all(r.changed_keys == 0 for r in second.values())
     assert all(second[n].total_keys == first[n].total_keys for n in first)
+
+
+VALIDATE_COUNTS_SQL = """
+SELECT feed, count(*) FILTER (WHERE line_no = 1) AS headers FROM landing_lines GROUP BY feed
+"""
+
+
+def test_validation_counts_headers_and_quarantine(spark, sf_dir, duck):
+    folder = tempfile.mkdtemp(prefix="validated-")
+    got = landing.validate_landing_lines(spark, sf_dir, quarantine=folder)
+    headers = {r.feed: r["count"] for r in got.where("verdict = 'header'").groupBy("feed").count().collect()}
+    assert headers == {feed: n for feed, n in duck.execute(VALIDATE_COUNTS_SQL).fetchall()}
+    bad = spark.read.parquet(folder).where("verdict IN ('bad_count', 'bad_value')")
+    assert bad.count() == got.where("verdict IN ('bad_count', 'bad_value')").count() > 0
+    assert bad.where("line IS NULL").count() == 0
