@@ -142,8 +142,8 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly retention of users first seen in the lake, by week of first activity."""
     t = Tables(prepare(spark), root)
     q = qualified(spark, root)
-    newcomers = q.join(t.activity_state.select("user_id"), "user_id", "left_anti")
-    user_weeks = newcomers.select("user_id", _week("run_date").alias("wk")).distinct()
+    all_weeks = q.select("user_id", _week("run_date").alias("wk")).distinct()
+    user_weeks = all_weeks.join(t.activity_state.select("user_id"), "user_id", "left_anti")
     cohorts = user_weeks.groupBy("user_id").agg(F.min("wk").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     lake_weeks = t.wallet_transactions.select(_week("run_date").alias("wk")).distinct()
