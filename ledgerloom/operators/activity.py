@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..schemas import ACTIVITY_COLUMNS, PAYMENT_LABEL
 from .codes import bounded_broadcast
@@ -214,3 +215,51 @@ def fold_days(state: DataFrame | None, summaries: DataFrame) -> DataFrame:
             for c in ACTIVITY_COLUMNS[1:]
         ],
     )
+
+
+def written_days(state: DataFrame | None, summaries: DataFrame) -> DataFrame:
+    """``(user_id, run_date)`` of every day whose merge writes the user's row,
+    when the days are applied one by one in ascending order.
+
+    The state before and after each day are both closed forms over the user's
+    rows (stored row first, then day summaries), taken with per-user window
+    frames; a user has at most one row per day, so frames stay small.  The
+    day is written when the user is new or any value changes.
+    """
+    pos = F.datediff("run_date", F.lit(dt.date(1970, 1, 1))) + F.lit(10_000_000)
+    days = summaries.select("user_id", "run_date", F.lit(1).alias("_src"), pos.alias("_pos"), *MERGED_VALUES)
+    rows = days
+    if state is not None:
+        stored = state.select(
+            "user_id", F.lit(None).cast("date").alias("run_date"), F.lit(0).alias("_src"), F.lit(0).alias("_pos"),
+            *MERGED_VALUES,
+        )
+        rows = stored.unionByName(days)
+    order = Window.partitionBy("user_id").orderBy("_pos")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    empty = F.array().cast("array<int>")
+
+    def folded(w) -> Column:
+        return F.struct(
+            F.min("first_active_date").over(w).alias("first_active_date"),
+            F.min("first_pay_date").over(w).alias("first_pay_date"),
+            F.max("last_active_date").over(w).alias("last_active_date"),
+            F.max("last_pay_date").over(w).alias("last_pay_date"),
+            F.max(F.struct("last_active_date", "_src", "last_transaction_type")).over(w)
+            .last_transaction_type.alias("last_transaction_type"),
+            F.max(F.when(F.col("last_pay_date").isNotNull(), F.struct("last_pay_date", "_src", "last_pay_app_id")))
+            .over(w).last_pay_app_id.alias("last_pay_app_id"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("channel_ids", empty)).over(w))))
+            .alias("channel_ids"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("app_ids", empty)).over(w))))
+            .alias("app_ids"),
+        )
+
+    prior_days = F.coalesce(F.sum("_src").over(before), F.lit(0))
+    stored_row = F.first(F.when(F.col("_src") == 0, F.struct(*MERGED_VALUES)), ignorenulls=True).over(before)
+    prior = F.when(prior_days > 0, folded(before)).otherwise(stored_row)
+    marked = rows.select("user_id", "run_date", "_src", prior.alias("_prior"), folded(upto).alias("_after"))
+    return marked.where(
+        (F.col("_src") == 1) & (F.col("_prior").isNull() | ~F.col("_after").eqNullSafe(F.col("_prior")))
+    ).select("user_id", "run_date")

@@ -154,3 +154,16 @@ def history(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
         F.lead("updated_at").over(following).alias("valid_to"),
         F.lead("_pos").over(following).isNull().alias("is_current"),
     )
+
+
+def written_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+    """``(user_id, run_date)`` of every day whose merge writes the user's row:
+    a new version whose values differ from the version before it."""
+    versions = history(state, day_rows)
+    stored_first = Window.partitionBy("user_id").orderBy(F.col("run_date").asc_nulls_first())
+    previous = F.lag(F.struct(*STATE_VALUES)).over(stored_first)
+    return (
+        versions.select("user_id", "run_date", F.struct(*STATE_VALUES).alias("_v"), previous.alias("_p"))
+        .where(F.col("run_date").isNotNull() & (F.col("_p").isNull() | ~F.col("_v").eqNullSafe(F.col("_p"))))
+        .select("user_id", "run_date")
+    )

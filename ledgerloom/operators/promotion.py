@@ -95,8 +95,8 @@ def voucher_changes(state: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
-def fold_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Vouchers after applying each day's rows in ascending run-date order.
+def _fold(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+    """Per voucher: the state after its days in ascending order, and the days written.
 
     Voucher merges depend on order, so each voucher's day rows are folded in
     date order with a JVM-side ``aggregate`` over the sorted rows, starting
@@ -106,9 +106,11 @@ def fold_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     row = F.struct("run_date", *STATE_VALUES)
     per_voucher = day_rows.groupBy("voucher_code").agg(F.array_sort(F.collect_list(row)).alias("_days"))
     none = F.lit(None)
+    no_days = F.array().cast("array<date>")
     if state is not None:
         stored = state.select(
-            "voucher_code", F.struct(F.lit(True).alias("present"), *STATE_VALUES).alias("_init")
+            "voucher_code",
+            F.struct(F.lit(True).alias("present"), *STATE_VALUES, no_days.alias("written")).alias("_init"),
         )
         rows = per_voucher.join(stored, "voucher_code", "full")
     else:
@@ -119,15 +121,30 @@ def fold_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
         none.cast("int").alias("campaign_id"),
         none.cast("bigint").alias("user_id"),
         none.cast("string").alias("status"),
+        no_days.alias("written"),
     )
 
     def step(acc: Column, day: Column) -> Column:
         wins = (~acc["present"]) | acc["valid_at"].isNull() | ((acc["status"] == GIVEN) & (day["status"] == USED))
-        taken = F.struct(F.lit(True).alias("present"), *[day[c].alias(c) for c in STATE_VALUES])
+        same = F.struct(*[acc[c].alias(c) for c in STATE_VALUES]).eqNullSafe(
+            F.struct(*[day[c].alias(c) for c in STATE_VALUES])
+        )
+        written = F.when(acc["present"] & same, acc["written"]).otherwise(
+            F.concat(acc["written"], F.array(day["run_date"]))
+        )
+        taken = F.struct(F.lit(True).alias("present"), *[day[c].alias(c) for c in STATE_VALUES], written.alias("written"))
         return F.when(wins, taken).otherwise(acc)
 
     start = F.coalesce(F.col("_init"), empty_state)
-    folded = F.aggregate(F.coalesce(F.col("_days"), F.array().cast(per_voucher.schema["_days"].dataType)), start, step)
-    return rows.select("voucher_code", folded.alias("_s")).select(
-        "voucher_code", *[F.col(f"_s.{c}").alias(c) for c in STATE_VALUES]
-    )
+    days = F.coalesce(F.col("_days"), F.array().cast(per_voucher.schema["_days"].dataType))
+    return rows.select("voucher_code", F.aggregate(days, start, step).alias("_s"))
+
+
+def fold_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+    """Vouchers after applying each day's rows in ascending run-date order."""
+    return _fold(state, day_rows).select("voucher_code", *[F.col(f"_s.{c}").alias(c) for c in STATE_VALUES])
+
+
+def written_days(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+    """``(voucher_code, run_date)`` of every day whose merge writes the voucher's row."""
+    return _fold(state, day_rows).select("voucher_code", F.explode("_s.written").alias("run_date"))

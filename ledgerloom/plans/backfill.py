@@ -94,6 +94,37 @@ def demographic_history(spark: SparkSession, root: str, start=LAKE_START, end=LA
     return demographic.history(t.demographic_state, demographic_day_rows(t, as_date(start), as_date(end)))
 
 
+def profile_versions_per_day(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+    """Users whose demographic row gets a new version on each run date, applying days in order."""
+    versions = demographic_history(spark, root, start, end)
+    return versions.where(F.col("run_date").isNotNull()).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("new_versions")
+    )
+
+
+def state_change_volume(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+    """Per state table and run date, the keys a daily merge writes when the
+    range's days are applied one by one in ascending order.
+
+    Sizes daily writes and tells when change sets should be compacted; each
+    table is one pass over the range, not one merge per day.
+    """
+    t = Tables(prepare(spark), root)
+    start, end = as_date(start), as_date(end)
+    written = [
+        ("demographic", demographic.written_days(t.demographic_state, demographic_day_rows(t, start, end))),
+        ("activity", activity.written_days(t.activity_state, activity_day_rows(t, start, end))),
+        ("promotion", promotion.written_days(t.promotion_state, promotion_day_rows(t, start, end))),
+    ]
+    out = None
+    for name, rows in written:
+        counts = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("changed_keys")).select(
+            F.lit(name).alias("table_name"), "run_date", "changed_keys"
+        )
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 
@@ -130,6 +161,10 @@ SELECT user_id, age, profile_level, gender, updated_at FROM (
 WHERE rn = 1
 """
 
+PROFILE_VERSIONS_PER_DAY_SQL_TEMPLATE = """
+SELECT run_date, count(*) AS new_versions FROM ({history}) WHERE run_date IS NOT NULL GROUP BY run_date
+"""
+
 DEMOGRAPHIC_HISTORY_SQL = f"""
 WITH p AS ({demographic_positioned_sql()}),
 v AS (
@@ -208,3 +243,5 @@ WHERE rn = 1
 
 
 PROMOTION_BACKFILL_SQL = promotion_fold_sql()
+
+PROFILE_VERSIONS_PER_DAY_SQL = PROFILE_VERSIONS_PER_DAY_SQL_TEMPLATE.format(history=DEMOGRAPHIC_HISTORY_SQL)

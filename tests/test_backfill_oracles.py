@@ -42,3 +42,27 @@ def test_backfill_equals_daily_runs(spark, small_dir, table):
         day += dt.timedelta(days=1)
     folded = getattr(backfill, f"{table}_state_after")(spark, small_dir, start, end)
     assert spark_rows(store.read().select(*folded.columns)) == spark_rows(folded)
+
+
+def test_profile_versions_match_reference_sql(spark, sf_dir, duck):
+    assert_same(backfill.profile_versions_per_day(spark, sf_dir), duck, backfill.PROFILE_VERSIONS_PER_DAY_SQL)
+
+
+def test_change_volume_equals_daily_runs(spark, small_dir):
+    """Keys written per day, computed in one pass, equal the change sets of day-by-day merges."""
+    start, end = dt.date(2030, 1, 10), dt.date(2030, 1, 14)
+    t = Tables(spark, small_dir)
+    volume = {(r.table_name, r.run_date): r.changed_keys
+              for r in backfill.state_change_volume(spark, small_dir, start, end).collect()}
+    for table in ["demographic", "activity", "promotion"]:
+        store = getattr(daily, f"{table}_store")(spark, small_dir)
+        day = start
+        while day <= end:
+            if table == "demographic":
+                path = daily.merge_demographic(store, t.profile_updates, t.gender_codes, day)
+            elif table == "activity":
+                path = daily.merge_activity(store, daily.qualified(spark, small_dir), day)
+            else:
+                path = daily.merge_promotion(store, t.voucher_events, t.campaign_terms, day)
+            assert spark.read.parquet(path).count() == volume.get((table, day), 0), (table, day)
+            day += dt.timedelta(days=1)
