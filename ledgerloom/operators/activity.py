@@ -90,8 +90,8 @@ def last_payment_app(qualified: DataFrame) -> DataFrame:
 def last_payment_app_if_newest(qualified: DataFrame) -> DataFrame:
     """App of the newest transaction, only when that transaction is a payment.
 
-    This is how the original daily job read its last-pay-app column: a later
-    non-payment hides an earlier payment of the same day.
+    A stricter reading of "last pay app": a later non-payment hides an
+    earlier payment of the same day.  Kept for reports that use it.
     """
     newest = F.max(_newest("transaction_type", "app_id", "is_payment")).alias("n")
     return qualified.groupBy("user_id", "run_date").agg(newest).select(
