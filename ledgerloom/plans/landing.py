@@ -118,8 +118,9 @@ def validate_landing_lines(spark: SparkSession, root: str, quarantine: str | Non
     prepare(spark)
     path = quarantine or workspace(spark, "validated_lines")
     # One pass classifies every line and writes the verdicts, partitioned by
-    # verdict; the quarantine is the bad partitions, with their text.
-    classify_lines(Tables(spark, root).landing_lines).write.mode("overwrite").partitionBy("verdict").parquet(path)
+    # verdict, to a new folder; the quarantine is the bad partitions, with
+    # their text.
+    classify_lines(Tables(spark, root).landing_lines).write.mode("errorifexists").partitionBy("verdict").parquet(path)
     return spark.read.parquet(path).select(*LINE_KEY, "verdict", "n_fields")
 
 

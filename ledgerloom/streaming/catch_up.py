@@ -6,9 +6,10 @@ only new files and a stopped run resumes without loss or double counting.
 
 A micro-batch is not a day: it may hold part of a day or several days.  The
 state jobs therefore use a batch only to find the affected run dates.  The
-batch's rows are appended to the lake under ``run_date=<d>/epoch=<e>``
-(replacing that epoch's own files if the batch is replayed), and each
-affected day is then read back *in full* from the lake and merged.  Activity
+batch's rows are appended to the lake under a fresh attempt folder (rows of
+an attempt count once the attempt is recorded as done, so a replayed batch
+never counts twice), and each affected day is then read back *in full* from
+the lake and merged.  Activity
 merges are order-free and idempotent, so days are merged as they come.
 Demographic and voucher merges depend on order: days newer than everything
 merged so far are merged in ascending order; a late or partial day, or a
@@ -20,10 +21,12 @@ watermark is used, so no late row is dropped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import activity, demographic, promotion
@@ -66,38 +69,81 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
-class Progress:
-    """Which batches started and finished, and the newest day merged.
+class BatchLog:
+    """Append-only record of a stream's batches and the rows they brought.
 
-    One tiny row per batch and stage, written by overwrite so a replayed
-    batch rewrites its own rows.
+    Each attempt at a batch writes its rows under a fresh ``attempt`` folder
+    and, once its work is finished, appends a ``done`` mark.  Readers see only
+    rows of finished attempts (plus the attempt running now), so an attempt
+    cut short leaves nothing that counts.  Nothing is overwritten or deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
-        self.root = root
+        self.rows_root = f"{root}/rows"
+        self.marks_root = f"{root}/marks"
+        self.schema = schema
 
-    def _rows(self) -> DataFrame | None:
+    def _marks(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.root)
+            return self.spark.read.schema(_MARKS).parquet(self.marks_root)
         except AnalysisException:
             return None
 
-    def mark(self, epoch: int, stage: str, last_day: dt.date | None) -> None:
-        row = self.spark.createDataFrame([(last_day,)], "last_day date")
-        row.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}/stage={stage}")
+    def mark(self, epoch: int, attempt: str, stage: str, last_day: dt.date | None = None) -> None:
+        row = self.spark.createDataFrame([(epoch, attempt, stage, last_day)], _MARKS)
+        row.write.mode("append").parquet(self.marks_root)
 
-    def started(self, epoch: int) -> bool:
-        rows = self._rows()
-        if rows is None:
+    def _stage(self, epoch: int, stage: str) -> bool:
+        marks = self._marks()
+        if marks is None:
             return False
-        return rows.where((F.col("epoch") == epoch) & (F.col("stage") == "started")).limit(1).count() > 0
+        return marks.where((F.col("epoch") == epoch) & (F.col("stage") == stage)).limit(1).count() > 0
+
+    def finished(self, epoch: int) -> bool:
+        return self._stage(epoch, "done")
+
+    def started(self, epoch: int) -> bool:
+        return self._stage(epoch, "started")
 
     def last_day(self) -> dt.date | None:
-        rows = self._rows()
-        if rows is None:
+        marks = self._marks()
+        if marks is None:
             return None
-        return rows.where(F.col("stage") == "done").agg(F.max("last_day")).first()[0]
+        return marks.where(F.col("stage") == "done").agg(F.max("last_day")).first()[0]
+
+    def _done_attempts(self) -> list[str]:
+        marks = self._marks()
+        if marks is None:
+            return []
+        return [r[0] for r in marks.where(F.col("stage") == "done").select("attempt").distinct().collect()]
+
+    def append_rows(self, rows: DataFrame, epoch: int, attempt: str) -> None:
+        (
+            rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+            .withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("run_date", "epoch", "attempt")
+            .parquet(self.rows_root)
+        )
+
+    def rows(self, running: str) -> DataFrame:
+        """Rows of every finished attempt and of the ``running`` one."""
+        schema = T.StructType([*[f for f in self.schema.fields if f.name != "run_date"],
+                               T.StructField("run_date", T.DateType()), T.StructField("epoch", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
+        attempts = self._done_attempts() + [running]
+        return (
+            self.spark.read.schema(schema).option("basePath", self.rows_root).parquet(self.rows_root)
+            .where(F.col("attempt").isin(attempts))
+            .drop("epoch", "attempt")
+        )
+
+
+_MARKS = T.StructType([
+    T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
+    T.StructField("stage", T.StringType()), T.StructField("last_day", T.DateType()),
+])
 
 
 class FeedCatchUp:
@@ -111,35 +157,29 @@ class FeedCatchUp:
     """
 
     def __init__(self, spark: SparkSession, work: str, feed: str, store: StateTable, key: str,
-                 start: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], order_free: bool):
+                 start: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], order_free: bool,
+                 schema: T.StructType):
         self.spark = spark
         self.feed = feed
-        self.lake_root = f"{work}/lake"
         self.store = store
         self.key = key
         self.start = start
         self.fold = fold
         self.order_free = order_free
-        self.progress = Progress(spark, f"{work}/progress")
-
-    def lake_feed(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.lake_root}/{self.feed}").drop("epoch")
+        self.log = BatchLog(spark, f"{work}/lake/{feed}", schema)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
+        if self.log.finished(epoch):
+            return
         days = sorted(r[0] for r in batch.select("run_date").distinct().collect())
         if not days:
             return
-        replay = self.progress.started(epoch)
-        last = self.progress.last_day()
-        self.progress.mark(epoch, "started", last)
-        (
-            batch.withColumn("epoch", F.lit(epoch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "epoch")
-            .parquet(f"{self.lake_root}/{self.feed}")
-        )
-        landed = self.lake_feed()
+        attempt = uuid.uuid4().hex
+        replay = self.log.started(epoch)
+        last = self.log.last_day()
+        self.log.mark(epoch, attempt, "started")
+        self.log.append_rows(batch, epoch, attempt)
+        landed = self.log.rows(attempt)
         in_order = not replay and (last is None or days[0] > last)
         if self.order_free or in_order:
             affected = landed.where(F.col("run_date").isin(days)).persist()
@@ -154,7 +194,7 @@ class FeedCatchUp:
         else:
             self.store.write_changes(self.fold(self.start, landed))
         newest = max(days) if last is None else max(max(days), last)
-        self.progress.mark(epoch, "done", newest)
+        self.log.mark(epoch, attempt, "done", newest)
 
 
 def _differing(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
@@ -185,7 +225,8 @@ def catch_up_demographic_stream(spark: SparkSession, root: str, max_files: int |
         rows = demographic.label_profiles(demographic.latest_profile_per_day(landed), t.gender_codes)
         return demographic.fold_days(state, rows).select(*DEMOGRAPHIC_COLUMNS)
 
-    job = FeedCatchUp(spark, work, "users", store, "user_id", t.demographic_state, fold, order_free=False)
+    job = FeedCatchUp(spark, work, "users", store, "user_id", t.demographic_state, fold, order_free=False,
+                      schema=t.profile_updates.schema)
     return _catch_up(spark, root, "users", "profile_updates", job, max_files, work)
 
 
@@ -204,7 +245,8 @@ def catch_up_activity_stream(spark: SparkSession, root: str, max_files: int | No
         summaries = activity.daily_activity(activity.qualifying_transactions(landed, t.transaction_types))
         return activity.fold_days(state, summaries).select(*ACTIVITY_COLUMNS)
 
-    job = FeedCatchUp(spark, work, "transactions", store, "user_id", t.activity_state, fold, order_free=True)
+    job = FeedCatchUp(spark, work, "transactions", store, "user_id", t.activity_state, fold, order_free=True,
+                      schema=t.wallet_transactions.schema)
     return _catch_up(spark, root, "transactions", "wallet_transactions", job, max_files, work)
 
 
@@ -219,7 +261,8 @@ def catch_up_promotion_stream(spark: SparkSession, root: str, max_files: int | N
         rows = promotion.newest_per_voucher_day(promotion.voucher_valid_date(landed, t.campaign_terms))
         return promotion.fold_days(state, rows).select(*PROMOTION_COLUMNS)
 
-    job = FeedCatchUp(spark, work, "promotions", store, "voucher_code", t.promotion_state, fold, order_free=False)
+    job = FeedCatchUp(spark, work, "promotions", store, "voucher_code", t.promotion_state, fold,
+                      order_free=False, schema=t.voucher_events.schema)
     return _catch_up(spark, root, "promotions", "voucher_events", job, max_files, work)
 
 
@@ -304,25 +347,24 @@ def catch_up_transactions_stream(spark: SparkSession, root: str, max_files: int
     """
     prepare(spark)
     work = work or workspace(spark, "landing_stream")
-    raw_root = f"{work}/raw"
     lake_root = f"{work}/lake"
+    log = BatchLog(spark, f"{work}/raw", Tables(spark, root).landing_lines.schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if log.finished(epoch):
+            return
         lines = batch.where(F.col("feed") == "transactions")
         days = sorted(r[0] for r in lines.select("run_date").distinct().collect())
         if not days:
             return
-        (
-            lines.withColumn("epoch", F.lit(epoch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "epoch")
-            .parquet(raw_root)
-        )
-        raw = spark.read.parquet(raw_root).drop("epoch")
+        attempt = uuid.uuid4().hex
+        log.mark(epoch, attempt, "started")
+        log.append_rows(lines, epoch, attempt)
+        raw = log.rows(attempt)
         for day in days:
             rows = parse_feed_lines(feed_day_lines(raw, "transactions", day), "transactions")
             lake.land_day(rows, lake_root, "transactions", day)
+        log.mark(epoch, attempt, "done", max(days))
 
     run_until_caught_up(stream_table(spark, root, "landing_lines", max_files), handle, f"{work}/checkpoint")
     return lake.read_feed(spark, lake_root, "transactions")

@@ -104,7 +104,7 @@ SELECT feed, count(*) FILTER (WHERE line_no = 1) AS headers FROM landing_lines G
 
 
 def test_validation_counts_headers_and_quarantine(spark, sf_dir, duck):
-    folder = tempfile.mkdtemp(prefix="validated-")
+    folder = tempfile.mkdtemp(prefix="validated-") + "/lines"
     got = landing.validate_landing_lines(spark, sf_dir, quarantine=folder)
     headers = {r.feed: r["count"] for r in got.where("verdict = 'header'").groupBy("feed").count().collect()}
     assert headers == {feed: n for feed, n in duck.execute(VALIDATE_COUNTS_SQL).fetchall()}

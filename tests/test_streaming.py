@@ -96,3 +96,17 @@ def test_landing_stream_lands_each_line_once(spark, small_dir):
         landed = landing.land_transactions_day(spark, small_dir, day)
         want = landed if want is None else want.unionByName(landed)
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_batch_log_counts_only_finished_attempts(spark, small_dir):
+    rows = read_table(spark, small_dir, "voucher_events").limit(50)
+    log = catch_up.BatchLog(spark, tempfile.mkdtemp() + "/log", rows.schema)
+    log.mark(0, "crashed", "started")
+    log.append_rows(rows, 0, "crashed")
+    assert log.started(0) and not log.finished(0)
+    assert log.rows("retry").count() == 0
+    log.append_rows(rows, 0, "retry")
+    log.mark(0, "retry", "done", rows.agg(F.max("run_date")).first()[0])
+    assert log.finished(0)
+    assert log.rows("next").count() == rows.count()
+    assert log.last_day() == rows.agg(F.max("run_date")).first()[0]
