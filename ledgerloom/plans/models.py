@@ -333,12 +333,13 @@ def _churn_frame(user_days: DataFrame, vouchers: DataFrame, as_of: dt.date, hori
     )
 
 
-def churn_propensity(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
-    """Churn score for users active in the four weeks before the last lake day.
+def churn_propensity(spark: SparkSession, root: str, horizon: int = 7, as_of: dt.date | None = None) -> DataFrame:
+    """Churn score for users active in the four weeks before ``as_of``.
 
-    A model learns, from users active before ``end - horizon``, who had no
-    activity in the following ``horizon`` days; it then scores users as of
-    the day after the lake ends.  Higher score: more likely to stop.
+    ``as_of`` defaults to the day after the last lake day.  A model learns,
+    from users active in the four weeks before ``as_of - horizon``, who had
+    no activity in the ``horizon`` days that followed; it then scores users as
+    of ``as_of``.  Higher score: more likely to stop.
     """
     t = Tables(prepare(spark), root)
     q = qualified(spark, root)
@@ -351,10 +352,10 @@ def churn_propensity(spark: SparkSession, root: str, horizon: int = 7) -> DataFr
         F.sum((F.col("status") == GIVEN).cast("int")).alias("grants"),
         F.sum((F.col("status") == USED).cast("int")).alias("uses"),
     )
-    end = q.agg(F.max("run_date")).first()[0] or LAKE_END
-    train = _churn_frame(user_days, vouchers, end - dt.timedelta(days=horizon - 1), horizon)
-    score_at = end + dt.timedelta(days=1)
-    current = _churn_frame(user_days, vouchers, score_at, horizon)
+    if as_of is None:
+        as_of = (q.agg(F.max("run_date")).first()[0] or LAKE_END) + dt.timedelta(days=1)
+    train = _churn_frame(user_days, vouchers, as_of - dt.timedelta(days=horizon), horizon)
+    current = _churn_frame(user_days, vouchers, as_of, horizon)
     model = _classifier(CHURN_FEATURES).fit(train)
     return model.transform(current).select(
         "user_id",

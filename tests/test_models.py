@@ -1,11 +1,15 @@
-"""Models: held-out quality for the voucher model, shape checks for segments and churn."""
+"""Models: held-out ranking quality, cluster cohesion and rule segments checked in plain Python."""
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import datetime as dt
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import backfill, models
+from ledgerloom.plans.daily import qualified
 from ledgerloom.sources.tables import read_table
 
 
@@ -23,23 +27,49 @@ def test_voucher_model_ranks_held_out_vouchers(spark, sf_dir):
     assert auc >= 0.55
 
 
-def test_kmeans_assigns_every_user_once(spark, small_dir):
+def test_kmeans_assigns_every_user_once_with_cohesive_clusters(spark, small_dir):
     seg = models.kmeans_user_segments(spark, small_dir, k=4)
     users = backfill.activity_state_after(spark, small_dir).select("user_id").unionByName(
         backfill.demographic_state_after(spark, small_dir).select("user_id")).distinct()
     assert seg.count() == users.count() == seg.select("user_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+    vectors = VectorAssembler(inputCols=models.SEGMENT_FEATURES, outputCol="raw").transform(seg)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vectors)
+    silhouette = ClusteringEvaluator(predictionCol="segment", featuresCol="features").evaluate(
+        scaled.transform(vectors))
+    assert silhouette >= 0.2
 
 
-def test_rule_segments_cover_every_user(spark, small_dir):
-    seg = models.user_segments(spark, small_dir)
-    assert seg.count() == seg.select("user_id").distinct().count()
-    allowed = {"inactive", "new", "dormant", "lapsing", "loyal_payer", "payer", "non_payer"}
-    assert {r.segment for r in seg.select("segment").distinct().collect()} <= allowed
+def test_rule_segments_match_plain_python(spark, small_dir):
+    as_of = dt.date(2030, 1, 28)
+    seg = {r.user_id: r.segment for r in models.user_segments(spark, small_dir, as_of).collect()}
+    feats = models.user_features(spark, small_dir, as_of).collect()
+    assert len(seg) == len(feats)
+    for f in feats:
+        if f.last_active_date is None:
+            want = "inactive"
+        elif (as_of - f.first_active_date).days < 7:
+            want = "new"
+        elif f.recency_days >= 30:
+            want = "dormant"
+        elif f.recency_days >= 14:
+            want = "lapsing"
+        elif f.last_pay_date is not None and (as_of - f.last_pay_date).days < 14 and f.active_days >= 7:
+            want = "loyal_payer"
+        elif f.is_payer == 1:
+            want = "payer"
+        else:
+            want = "non_payer"
+        assert seg[f.user_id] == want, f.user_id
 
 
-def test_churn_scores_recently_active_users(spark, small_dir):
-    churn = models.churn_propensity(spark, small_dir)
-    assert churn.count() > 0
+def test_churn_scores_rank_held_out_outcomes(spark, sf_dir):
+    as_of = dt.date(2030, 1, 22)
+    churn = models.churn_propensity(spark, sf_dir, as_of=as_of)
     assert churn.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
     assert churn.agg(F.max("days_since_active")).first()[0] <= 28
+    returned = qualified(spark, sf_dir).where(F.col("run_date") >= F.lit(as_of)).select("user_id").distinct()
+    labelled = churn.join(returned.withColumn("back", F.lit(1)), "user_id", "left").withColumn(
+        "label", F.when(F.col("back").isNull(), 1.0).otherwise(0.0))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="label").evaluate(labelled)
+    assert auc >= 0.6
