@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity
-from ..schemas import FEEDS
+from ..schemas import ACTIVITY_COLUMNS, FEEDS
 from ..session import prepare, workspace
 from ..sources import lake
 from ..sources.landing import LINE_KEY, classify_lines, feed_day_lines, parse_feed_lines
@@ -168,3 +168,43 @@ def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, l
     ]
     return spark.createDataFrame(counts, "table_name string, changed_keys bigint, total_keys bigint")
 
+
+
+def _run_day_sql(run_date: dt.date) -> str:
+    """Reference SQL (DuckDB) for the daily run's per-table counts."""
+    users = _parse_sql("users", run_date)
+    tx = _parse_sql("transactions", run_date)
+    promos = _parse_sql("promotions", run_date)
+    day_profiles = daily._day_profiles_sql(run_date).replace("FROM profile_updates", f"FROM ({users})")
+    day_activity = daily.DAILY_ACTIVITY_SQL.replace("FROM wallet_transactions t", f"FROM ({tx}) t")
+    day_vouchers = daily._day_vouchers_sql(run_date).replace("FROM voucher_events e", f"FROM ({promos}) e")
+    demo_values = ["age", "profile_level", "gender", "updated_at"]
+    promo_values = ["valid_at", "campaign_id", "user_id", "status"]
+    act_values = ACTIVITY_COLUMNS[1:]
+
+    def differs(cols: list[str]) -> str:
+        return " OR ".join(f"d.{c} IS DISTINCT FROM s.{c}" for c in cols)
+
+    return f"""
+WITH dp AS ({day_profiles}),
+dw AS (SELECT d.*, s.user_id IS NULL AS is_new FROM dp d LEFT JOIN demographic_state s USING (user_id)
+       WHERE (s.user_id IS NULL OR s.updated_at IS NULL OR s.updated_at < d.updated_at)
+         AND (s.user_id IS NULL OR {differs(demo_values)})),
+da AS ({daily._activity_merged_sql(run_date).replace(f"FROM ({daily.DAILY_ACTIVITY_SQL})", f"FROM ({day_activity})")}),
+aw AS (SELECT * FROM da WHERE is_new OR {' OR '.join(f'{c} IS DISTINCT FROM old.{c}' for c in act_values)}),
+dv AS ({day_vouchers}),
+vw AS (SELECT d.*, s.voucher_code IS NULL AS is_new FROM dv d LEFT JOIN promotion_state s USING (voucher_code)
+       WHERE (s.voucher_code IS NULL OR s.valid_at IS NULL OR (s.status = 'GIVEN' AND d.status = 'USED'))
+         AND (s.voucher_code IS NULL OR {differs(promo_values)}))
+SELECT 'demographic' AS table_name, (SELECT count(*) FROM dw) AS changed_keys,
+       (SELECT count(*) FROM demographic_state) + (SELECT count(*) FROM dw WHERE is_new) AS total_keys
+UNION ALL
+SELECT 'activity', (SELECT count(*) FROM aw),
+       (SELECT count(*) FROM activity_state) + (SELECT count(*) FROM aw WHERE is_new)
+UNION ALL
+SELECT 'promotion', (SELECT count(*) FROM vw),
+       (SELECT count(*) FROM promotion_state) + (SELECT count(*) FROM vw WHERE is_new)
+"""
+
+
+RUN_DAY_SQL = _run_day_sql(DEFAULT_TRANSACTIONS_DAY)

@@ -16,6 +16,7 @@ from ledgerloom.sources.landing import classify_lines, parse_feed_lines
 from .conftest import assert_same
 
 CASES = [
+    (landing.run_day, landing.RUN_DAY_SQL),
     (landing.validate_landing_lines, landing.VALIDATE_LANDING_LINES_SQL),
     (landing.land_users_day, landing.LAND_USERS_DAY_SQL),
     (landing.land_transactions_day, landing.LAND_TRANSACTIONS_DAY_SQL),
