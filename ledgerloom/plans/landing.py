@@ -125,13 +125,14 @@ def validate_landing_lines(spark: SparkSession, root: str, quarantine: str | Non
 
 
 def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, lake_root: str | None = None,
-            state_root: str | None = None) -> DataFrame:
+            state_root: str | None = None, compact_after: int = 30) -> DataFrame:
     """Daily entry point: land the three feeds for a date, then merge that day
     into the demographic, activity and promotion tables, in that order.
 
     Only changed rows are written, so re-running a date on the state it wrote
-    changes nothing.  Returns, per table, how many keys were written and how
-    many keys the table holds after the run.
+    changes nothing.  A table holding more than ``compact_after`` change sets
+    since its last base is compacted after the run.  Returns, per table, how
+    many keys were written and how many keys the table holds after the run.
     """
     prepare(spark)
     run_date = as_date(run_date)
@@ -166,6 +167,8 @@ def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, l
         (name, spark.read.parquet(path).count(), stores[name].read().count())
         for name, path in written.items()
     ]
+    for store in stores.values():
+        store.compact_if_needed(compact_after)
     return spark.createDataFrame(counts, "table_name string, changed_keys bigint, total_keys bigint")
 
 

@@ -140,6 +140,10 @@ class BatchLog:
         )
 
 
+# State tables of the catch-up streams are compacted once this many change
+# sets wait since their last base.
+COMPACT_AFTER = 30
+
 _MARKS = T.StructType([
     T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("stage", T.StringType()), T.StructField("last_day", T.DateType()),
@@ -193,6 +197,7 @@ class FeedCatchUp:
                 affected.unpersist()
         else:
             self.store.write_changes(self.fold(self.start, landed))
+        self.store.compact_if_needed(COMPACT_AFTER)
         newest = max(days) if last is None else max(max(days), last)
         self.log.mark(epoch, attempt, "done", newest)
 

@@ -90,3 +90,19 @@ def test_numbering_is_dense_and_ordered(spark):
     distinct = sorted({c for c in codes if c is not None}, key=lambda s: s.encode())
     assert got == [(c, i + 1) for i, c in enumerate(distinct)]
     assert keyed.keys_in_range(keyed.number_keys(df, "code", partitions=3), 2, 3).count() == 2
+
+
+def test_compaction_keeps_rows_and_resets_pending(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    table = StateTable(spark, root, "user_id", DEMOGRAPHIC.fieldNames(), schema=DEMOGRAPHIC)
+    for age in (30, 31, 32):
+        table.write_changes(spark.createDataFrame([(1, age, 1, "Male", None), (age, age, 2, None, None)], DEMOGRAPHIC))
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert table.pending_change_sets() == 3
+    assert table.compact_if_needed(5) is None
+    table.compact_if_needed(2)
+    assert table.pending_change_sets() == 0
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.write_changes(spark.createDataFrame([(1, 40, 1, "Male", None)], DEMOGRAPHIC))
+    assert {r.user_id: r.age for r in table.read().collect()}[1] == 40
+    assert table.read().count() == 4
