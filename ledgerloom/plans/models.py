@@ -57,7 +57,8 @@ def history_before(daily: DataFrame, values: list[str], first: dt.date, last: dt
 
 
 def voucher_grants(events: DataFrame) -> DataFrame:
-    """Each voucher's grant (earliest exact GIVEN event with a time) and its first use at or after it.
+    """Each voucher's grant (earliest exact GIVEN event with a time; on a tie the
+    smaller campaign, then user, NULL first) and its first use at or after it.
 
     ``label`` is 1 when the voucher was used at or after its grant.
     """

@@ -134,3 +134,57 @@ def redemption_latency(spark: SparkSession, root: str) -> DataFrame:
         F.max("secs").alias("max_seconds"),
         F.avg("secs").alias("avg_seconds"),
     )
+
+
+REDEMPTION_WINDOWS = (1, 3, 7)
+
+
+def _redemption_window_sql(horizon_end: dt.datetime) -> str:
+    windows = ", ".join(f"({w})" for w in REDEMPTION_WINDOWS)
+    return f"""
+WITH e AS (SELECT * FROM voucher_events WHERE voucher_code IS NOT NULL AND event_at IS NOT NULL),
+g AS (SELECT voucher_code, event_at AS grant_at, campaign_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY voucher_code
+          ORDER BY event_at, campaign_id NULLS FIRST, user_id NULLS FIRST) AS rn FROM e WHERE status = 'GIVEN')
+      WHERE rn = 1),
+u AS (SELECT g.voucher_code, min(e.event_at) AS first_use_at FROM g JOIN e USING (voucher_code)
+      WHERE e.status = 'USED' AND e.event_at >= g.grant_at GROUP BY g.voucher_code),
+w AS (SELECT * FROM (VALUES {windows}) t(window_days))
+SELECT g.campaign_id, w.window_days, count(*) AS eligible,
+  count(*) FILTER (WHERE u.first_use_at <= g.grant_at + w.window_days * INTERVAL 1 DAY) AS used,
+  count(*) FILTER (WHERE u.first_use_at <= g.grant_at + w.window_days * INTERVAL 1 DAY) / count(*) AS share
+FROM g LEFT JOIN u USING (voucher_code) JOIN w
+  ON g.grant_at + w.window_days * INTERVAL 1 DAY <= TIMESTAMPTZ '{horizon_end.isoformat(sep=" ")}+00'
+GROUP BY g.campaign_id, w.window_days
+"""
+
+
+HORIZON_END = dt.datetime(2030, 1, 29, 0, 0, 0)
+VOUCHER_REDEMPTION_WINDOW_SQL = _redemption_window_sql(HORIZON_END)
+
+
+def voucher_redemption_window(spark: SparkSession, root: str, horizon_end: dt.datetime = HORIZON_END) -> DataFrame:
+    """Per campaign, the share of vouchers used within 1, 3 and 7 days of their grant.
+
+    Only vouchers whose whole window ends by ``horizon_end`` (the end of the
+    observed events) count, so late grants do not look unused merely because
+    their window is cut off.  The window list is fixed and tiny, so each grant
+    fans out to at most three rows.
+    """
+    from .models import voucher_grants
+
+    t = Tables(prepare(spark), root)
+    grants = voucher_grants(t.voucher_events)
+    end = F.to_timestamp(F.lit(horizon_end.strftime("%Y-%m-%d %H:%M:%S")))
+    fanned = grants.select(
+        "campaign_id", "grant_at", "first_use_at",
+        F.explode(F.array(*[F.lit(w) for w in REDEMPTION_WINDOWS])).alias("window_days"),
+    )
+    window_end = F.col("grant_at") + F.make_dt_interval(days=F.col("window_days"))
+    eligible = fanned.where(window_end <= end)
+    used = F.coalesce(F.col("first_use_at") <= window_end, F.lit(False)).cast("int")
+    return eligible.groupBy("campaign_id", "window_days").agg(
+        F.count(F.lit(1)).alias("eligible"),
+        F.sum(used).cast("bigint").alias("used"),
+        (F.sum(used) / F.count(F.lit(1))).alias("share"),
+    )
