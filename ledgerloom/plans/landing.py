@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import activity
 from ..schemas import ACTIVITY_COLUMNS, FEEDS
