@@ -271,6 +271,19 @@ def catch_up_promotion_stream(spark: SparkSession, root: str, max_files: int | N
     return _catch_up(spark, root, "promotions", "voucher_events", job, max_files, work)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the
+    session chose a provider: these jobs' state grows with distinct ids, and
+    the default provider holds all of it in executor memory.  A restarted
+    query keeps the provider recorded in its checkpoint."""
+    if spark.conf.get(STATE_PROVIDER_KEY, "").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 TRANSACTION_DELIVERIES_STREAM_SQL = """
 SELECT transaction_id, min(run_date) AS first_run_date, count(*) AS deliveries
 FROM wallet_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id
@@ -286,6 +299,7 @@ def transaction_deliveries_stream(spark: SparkSession, root: str, max_files: int
     as a change set of a table keyed by id.
     """
     prepare(spark)
+    use_disk_backed_state(spark)
     work = work or workspace(spark, "deliveries")
     store = StateTable(spark, f"{work}/table", "transaction_id",
                        ["transaction_id", "first_run_date", "deliveries"])
@@ -321,6 +335,7 @@ def stream_daily_active_users(spark: SparkSession, root: str, max_files: int | N
     state store; per-day counts are taken from the resulting table.
     """
     t = Tables(prepare(spark), root)
+    use_disk_backed_state(spark)
     work = work or workspace(spark, "stream_dau")
     store = StateTable(spark, f"{work}/table", ["run_date", "user_id"], ["run_date", "user_id", "paid"])
     user_days = (
