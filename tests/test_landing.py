@@ -112,3 +112,31 @@ def test_validation_counts_headers_and_quarantine(spark, sf_dir, duck):
     bad = spark.read.parquet(folder).where("verdict IN ('bad_count', 'bad_value')")
     assert bad.count() == got.where("verdict IN ('bad_count', 'bad_value')").count() > 0
     assert bad.where("line IS NULL").count() == 0
+
+
+def test_rerun_after_a_failure_between_table_writes(spark, small_dir):
+    """A run that stopped after the demographic write, then ran again, ends
+    where a clean run ends; the repeated table write changes nothing."""
+    from ledgerloom.plans import daily
+    from ledgerloom.sources.tables import Tables
+
+    day = landing.DEFAULT_TRANSACTIONS_DAY
+    t = Tables(spark, small_dir)
+    lake_root, state_root = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="state-")
+    for feed in ("users", "transactions", "promotions"):
+        landing.land_feed_day(spark, t.landing_lines, lake_root, feed, day)
+    partial = daily.demographic_store(spark, small_dir, f"{state_root}/demographic")
+    daily.merge_demographic(partial, lake.read_day(spark, lake_root, "users", day), t.gender_codes, day)
+
+    rerun = {r.table_name: r for r in landing.run_day(spark, small_dir, day, lake_root=lake_root,
+                                                       state_root=state_root).collect()}
+    clean_lake, clean_state = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="state-")
+    clean = {r.table_name: r for r in landing.run_day(spark, small_dir, day, lake_root=clean_lake,
+                                                       state_root=clean_state).collect()}
+    assert rerun["demographic"].changed_keys == 0
+    assert rerun["activity"].changed_keys == clean["activity"].changed_keys
+    assert rerun["promotion"].changed_keys == clean["promotion"].changed_keys
+    for name in ("demographic", "activity", "promotion"):
+        after = getattr(daily, f"{name}_store")(spark, small_dir, f"{state_root}/{name}").read()
+        want = getattr(daily, f"{name}_store")(spark, small_dir, f"{clean_state}/{name}").read()
+        assert sorted(map(repr, after.collect())) == sorted(map(repr, want.collect()))
