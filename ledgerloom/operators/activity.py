@@ -224,7 +224,9 @@ def written_days(state: DataFrame | None, summaries: DataFrame) -> DataFrame:
     The state before and after each day are both closed forms over the user's
     rows (stored row first, then day summaries), taken with per-user window
     frames; a user has at most one row per day, so frames stay small.  The
-    day is written when the user is new or any value changes.
+    day is written when the user is new or any value changes.  Set unions
+    are rebuilt per frame, so the work per user grows with the square of the
+    range's length: meant for ranges of days to weeks, not years.
     """
     pos = F.datediff("run_date", F.lit(dt.date(1970, 1, 1))) + F.lit(10_000_000)
     days = summaries.select("user_id", "run_date", F.lit(1).alias("_src"), pos.alias("_pos"), *MERGED_VALUES)
