@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from ..operators import promotion
 from ..operators.codes import bounded_broadcast
 from ..schemas import GIVEN, USED
-from ..session import prepare
+from ..session import prepare, workspace
 from ..sources.tables import Tables
 from .backfill import activity_state_after, demographic_state_after
 from .common import LAKE_END, LAKE_START
@@ -92,8 +92,26 @@ VOUCHER_FEATURES = [
 ]
 
 
+def labelled_grants(events: DataFrame, cutoff: dt.datetime = SCORING_CUTOFF) -> DataFrame:
+    """Voucher grants with ``train`` (granted before the cutoff) and ``train_label``.
+
+    Training rows are seen as of the cutoff: their outcome is a use before
+    the cutoff, and their observation window ends there, exactly as the
+    scored rows' window ends with the lake.
+    """
+    cutoff_ts = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
+    train = F.col("grant_at") < cutoff_ts
+    return voucher_grants(events).select(
+        "*",
+        train.alias("train"),
+        F.when(train, F.coalesce(F.col("first_use_at") < cutoff_ts, F.lit(False)).cast("int"))
+        .otherwise(F.col("label"))
+        .cast("double").alias("train_label"),
+    )
+
+
 def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORING_CUTOFF,
-                     horizon: dt.date = LAKE_END) -> DataFrame:
+                     horizon: dt.date = LAKE_END, grants: DataFrame | None = None) -> DataFrame:
     """One row per granted voucher: label, whether it trains the model, and features.
 
     Every feature is known at grant time: how long the voucher can be
@@ -104,17 +122,13 @@ def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORI
     """
     t = Tables(prepare(spark), root)
     cutoff_ts = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
-    train = F.col("grant_at") < cutoff_ts
-    # Training rows are seen as of the cutoff: their outcome is a use before
-    # the cutoff, and their observation window ends there, exactly as the
-    # scored rows' window ends with the lake.
-    grants = voucher_grants(t.voucher_events).select(
-        "*",
-        train.alias("train"),
-        F.when(train, F.coalesce(F.col("first_use_at") < cutoff_ts, F.lit(False)).cast("int"))
-        .otherwise(F.col("label"))
-        .cast("double").alias("train_label"),
-    )
+    if grants is None:
+        grants = labelled_grants(t.voucher_events, cutoff)
+    stats = grants.agg(
+        F.avg(F.when(F.col("train"), F.col("train_label"))).alias("base_rate"),
+        F.max("grant_day").alias("last_day"),
+    ).first()
+    base_rate = stats["base_rate"] or 0.0
 
     terms = bounded_broadcast(t.campaign_terms)
     lake_end = F.to_timestamp(F.lit((horizon + dt.timedelta(days=1)).isoformat()))
@@ -139,13 +153,12 @@ def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORI
         .agg(F.sum("train_label").alias("_used"), F.count(F.lit(1)).alias("_n"))
     )
     prior_weight = 20.0
-    base_rate = grants.where("train").agg(F.avg("train_label")).first()[0] or 0.0
     rates = bounded_broadcast(rates.select(
         "campaign_id",
         ((F.col("_used") + F.lit(prior_weight * base_rate)) / (F.col("_n") + F.lit(prior_weight))).alias("campaign_rate"),
     ))
 
-    first_day, last_day = LAKE_START, grants.agg(F.max("grant_day")).first()[0] or LAKE_END
+    first_day, last_day = LAKE_START, stats["last_day"] or LAKE_END
     q = qualified(spark, root).where(F.col("transaction_at").isNotNull())
     tx_daily = q.groupBy("user_id", F.to_date("transaction_at").alias("day")).agg(
         F.count(F.lit(1)).alias("tx"),
@@ -191,11 +204,20 @@ def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORI
     )
 
 
+def _written(spark: SparkSession, rows: DataFrame, purpose: str, release: list[DataFrame]) -> DataFrame:
+    """Write a model's output as a table, release the inputs this job cached, and read it back."""
+    path = workspace(spark, purpose)
+    rows.write.parquet(path)
+    for df in release:
+        df.unpersist()
+    return spark.read.parquet(path)
+
+
 def _classifier(features: list[str], label: str = "label") -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_features", labelCol=label, maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="_features", labelCol=label, maxIter=20, regParam=0.01),
     ])
 
 
@@ -205,10 +227,12 @@ def voucher_redemption_propensity(spark: SparkSession, root: str,
 
     Trained on vouchers granted before the cutoff and their outcomes.
     """
-    features = voucher_features(spark, root, cutoff).persist()
+    grants = labelled_grants(Tables(prepare(spark), root).voucher_events, cutoff).persist()
+    features = voucher_features(spark, root, cutoff, grants=grants).persist()
     model = _classifier(VOUCHER_FEATURES, "train_label").fit(features.where("train"))
     scored = model.transform(features.where(~F.col("train")))
-    return scored.select("voucher_code", vector_to_array("probability")[1].alias("score"))
+    return _written(spark, scored.select("voucher_code", vector_to_array("probability")[1].alias("score")),
+                    "voucher_scores", release=[features, grants])
 
 
 # --- user segments --------------------------------------------------------------
@@ -266,7 +290,8 @@ def kmeans_user_segments(spark: SparkSession, root: str, k: int = 6, seed: int =
         KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed),
     ])
     model = pipeline.fit(features)
-    return model.transform(features).select("user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
+    out = model.transform(features).select("user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
+    return _written(spark, out, "kmeans_segments", release=[features])
 
 
 def user_segments(spark: SparkSession, root: str, as_of: dt.date = LAKE_END) -> DataFrame:
@@ -357,10 +382,11 @@ def churn_propensity(spark: SparkSession, root: str, horizon: int = 7, as_of: dt
         as_of = (q.agg(F.max("run_date")).first()[0] or LAKE_END) + dt.timedelta(days=1)
     train = _churn_frame(user_days, vouchers, as_of - dt.timedelta(days=horizon), horizon)
     current = _churn_frame(user_days, vouchers, as_of, horizon)
+    train = train.persist()
     model = _classifier(CHURN_FEATURES).fit(train)
-    return model.transform(current).select(
+    return _written(spark, model.transform(current).select(
         "user_id",
         vector_to_array("probability")[1].alias("churn_score"),
         F.col("recency").cast("int").alias("days_since_active"),
         F.col("active_days_28").cast("int").alias("active_days_28"),
-    )
+    ), "churn_scores", release=[train])
