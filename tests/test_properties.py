@@ -128,3 +128,38 @@ def test_promotion_merges_in_order_equal_fold(spark, rows):
     folded = promotion.fold_days(stored, day_rows)
     assert spark_rows(state) == spark_rows(folded)
     assert folded.groupBy("voucher_code").count().where(F.col("count") > 1).count() == 0
+
+
+def _fmt(v) -> str:
+    if v is None:
+        return ""
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.") + f"{v.microsecond // 1000:03d}"
+    return str(v)
+
+
+# Text without tabs or line breaks, and never empty (an empty field reads as NULL).
+codes = st.text(alphabet=st.characters(blacklist_categories=("Cc", "Cs"), blacklist_characters="\t\r\n"),
+                min_size=1, max_size=12)
+times = st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2099, 12, 31)).map(
+    lambda t: t.replace(microsecond=t.microsecond // 1000 * 1000))
+ints = st.one_of(st.none(), st.integers(-2**31, 2**31 - 1))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)), st.one_of(st.none(), codes),
+                               st.one_of(st.none(), codes), ints, st.one_of(st.none(), times)),
+                     min_size=1, max_size=20))
+def test_promotion_lines_round_trip(spark, rows):
+    from pyspark.sql import Row
+
+    from ledgerloom.sources.landing import parse_feed_lines
+
+    day = dt.date(2030, 1, 31)
+    lines = ["userid\tcode\tstatus\tcampaign\ttime"] + ["\t".join(_fmt(v) for v in r) for r in rows]
+    table = spark.createDataFrame([Row(feed="promotions", run_date=day, file_name="f", line_no=i + 1, line=t)
+                                   for i, t in enumerate(lines)])
+    parsed = parse_feed_lines(table, "promotions").collect()
+    # A line of only tabs is not blank: it lands as a row of NULLs.
+    want = sorted((tuple(r) + (day,) for r in rows), key=repr)
+    assert sorted((tuple(r) for r in parsed), key=repr) == want
