@@ -19,16 +19,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Named access to the tables of one warehouse folder."""
+    """Named access to the tables of one warehouse folder.
+
+    Each table is opened (and its files listed) once per instance.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
