@@ -352,3 +352,43 @@ def hot_key_share(spark: SparkSession, root: str) -> DataFrame:
         F.col("top.n").alias("rows"),
         (F.col("top.n") / F.col("total")).alias("share"),
     )
+
+
+APP_MIGRATION_SQL = f"""
+WITH q AS ({QUALIFYING_SQL}),
+wk AS (SELECT user_id, CAST(floor(date_diff('day', DATE '{COHORT_START}', run_date) / 7) AS INT) AS week, app_id,
+              count(*) AS n
+       FROM q WHERE is_payment AND app_id IS NOT NULL GROUP BY ALL),
+main AS (SELECT user_id, week, app_id FROM (
+           SELECT *, row_number() OVER (PARTITION BY user_id, week ORDER BY n DESC, app_id) AS rn FROM wk)
+         WHERE rn = 1),
+pairs AS (SELECT user_id, week, app_id AS to_app,
+            lag(app_id) OVER (PARTITION BY user_id ORDER BY week) AS from_app,
+            lag(week) OVER (PARTITION BY user_id ORDER BY week) AS prev_week
+          FROM main)
+SELECT week, from_app, to_app, count(*) AS users FROM pairs WHERE prev_week = week - 1 GROUP BY ALL
+"""
+
+
+def app_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, paying users by their main payment app last week and this week.
+
+    A user's main app in a week is the app with the most payments (ties to the
+    smaller app id); weeks count from the first lake day.  Rows with
+    ``from_app == to_app`` are retained payers; the others moved, which is
+    what cross-app vouchers target.  Payments are first reduced per user, week
+    and app (combined map-side), and the per-user window spans at most one row
+    per week.
+    """
+    pays = qualified(spark, root).where(F.col("is_payment") & F.col("app_id").isNotNull())
+    per_app = pays.groupBy("user_id", _week("run_date").alias("week"), "app_id").agg(F.count(F.lit(1)).alias("n"))
+    main = per_app.groupBy("user_id", "week").agg(
+        F.max(F.struct("n", (-F.col("app_id")).alias("neg_app"))).alias("m")
+    ).select("user_id", "week", (-F.col("m.neg_app")).alias("to_app"))
+    order = Window.partitionBy("user_id").orderBy("week")
+    pairs = main.select(
+        "week", "to_app",
+        F.lag("to_app").over(order).alias("from_app"),
+        F.lag("week").over(order).alias("prev_week"),
+    ).where(F.col("prev_week") == F.col("week") - 1)
+    return pairs.groupBy("week", "from_app", "to_app").agg(F.count(F.lit(1)).alias("users"))
