@@ -25,6 +25,7 @@ WHERE t.status = 1 AND t.user_id IS NOT NULL
 
 
 def qualified(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying transactions of the whole lake: status 1, a known user and type, with ``is_payment``."""
     t = Tables(prepare(spark), root)
     return activity.qualifying_transactions(t.wallet_transactions, t.transaction_types)
 
