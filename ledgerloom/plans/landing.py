@@ -51,15 +51,16 @@ def _field_sql(i: int, kind: str) -> str:
     return raw
 
 
-def _parse_sql(feed: str, run_date: dt.date) -> str:
-    """Reference SQL for parsing one feed-day's lines (DuckDB)."""
+def _parse_sql(feed: str, run_date: dt.date | None) -> str:
+    """Reference SQL for parsing one feed-day's lines, or every day's (DuckDB)."""
     schema = FEEDS[feed][1]
+    day = f" AND run_date = DATE '{run_date}'" if run_date is not None else ""
     cols = ", ".join(f"{_field_sql(i, f.dataType.simpleString())} AS {f.name}" for i, f in enumerate(schema.fields))
     return f"""
 SELECT {cols}, run_date FROM (
   SELECT run_date, string_split(t, chr(9)) AS f FROM (
     SELECT run_date, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS t
-    FROM landing_lines WHERE feed = '{feed}' AND run_date = DATE '{run_date}' AND line_no <> 1)
+    FROM landing_lines WHERE feed = '{feed}'{day} AND line_no <> 1)
   WHERE t <> '')
 """
 
@@ -93,6 +94,8 @@ VALIDATE_LANDING_LINES_SQL = _validate_sql()
 LAND_USERS_DAY_SQL = _parse_sql("users", DEFAULT_USERS_DAY)
 LAND_TRANSACTIONS_DAY_SQL = _parse_sql("transactions", DEFAULT_TRANSACTIONS_DAY)
 LAND_PROMOTIONS_DAY_SQL = _parse_sql("promotions", DEFAULT_PROMOTIONS_DAY)
+# Every transactions line of every day, as the landing stream lands them.
+LANDED_TRANSACTIONS_SQL = _parse_sql("transactions", None)
 
 
 def land_users_day(spark: SparkSession, root: str, run_date=DEFAULT_USERS_DAY, lake_root: str | None = None) -> DataFrame:

@@ -110,3 +110,11 @@ def test_batch_log_counts_only_finished_attempts(spark, small_dir):
     assert log.finished(0)
     assert log.rows("next").count() == rows.count()
     assert log.last_day() == rows.agg(F.max("run_date")).first()[0]
+
+
+def test_landing_stream_matches_reference_sql(spark, sf_dir, duck):
+    from ledgerloom.plans import landing as landing_jobs
+
+    from .conftest import assert_same
+
+    assert_same(catch_up.catch_up_transactions_stream(spark, sf_dir), duck, landing_jobs.LANDED_TRANSACTIONS_SQL)
