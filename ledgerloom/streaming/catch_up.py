@@ -175,6 +175,13 @@ class FeedCatchUp:
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.log.finished(epoch):
             return
+        batch = batch.persist()
+        try:
+            self._merge(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, epoch: int) -> None:
         days = sorted(r[0] for r in batch.select("run_date").distinct().collect())
         if not days:
             return
@@ -373,13 +380,16 @@ def catch_up_transactions_stream(spark: SparkSession, root: str, max_files: int
     def handle(batch: DataFrame, epoch: int) -> None:
         if log.finished(epoch):
             return
-        lines = batch.where(F.col("feed") == "transactions")
-        days = sorted(r[0] for r in lines.select("run_date").distinct().collect())
-        if not days:
-            return
-        attempt = uuid.uuid4().hex
-        log.mark(epoch, attempt, "started")
-        log.append_rows(lines, epoch, attempt)
+        lines = batch.where(F.col("feed") == "transactions").persist()
+        try:
+            days = sorted(r[0] for r in lines.select("run_date").distinct().collect())
+            if not days:
+                return
+            attempt = uuid.uuid4().hex
+            log.mark(epoch, attempt, "started")
+            log.append_rows(lines, epoch, attempt)
+        finally:
+            lines.unpersist()
         raw = log.rows(attempt)
         for day in days:
             rows = parse_feed_lines(feed_day_lines(raw, "transactions", day), "transactions")
