@@ -71,7 +71,14 @@ def voucher_grants(events: DataFrame) -> DataFrame:
         F.col("g.campaign_id").alias("campaign_id"),
         F.col("g.user_id").alias("user_id"),
     )
-    uses = ev.where(F.col("status") == USED).select("voucher_code", F.col("event_at").alias("use_at"))
+    # Distinct use times per code, combined map-side, so copied events of a
+    # busy code are collapsed before the join.
+    uses = (
+        ev.where(F.col("status") == USED)
+        .groupBy("voucher_code", F.col("event_at").alias("use_at"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .drop("_copies")
+    )
     first_use = (
         uses.join(grants.select("voucher_code", "grant_at"), "voucher_code")
         .where(F.col("use_at") >= F.col("grant_at"))
