@@ -1,11 +1,12 @@
-"""Command line for scheduled runs, meant for ``spark-submit``.
+"""Command line for scheduled runs.
 
     python -m ledgerloom run-day   --root R --lake L --state S --date 2030-01-30
     python -m ledgerloom backfill  --root R --table activity --start 2030-01-01 --end 2030-01-28
     python -m ledgerloom validate  --root R --quarantine Q
 
-The session comes from ``spark-submit`` (master, resources, and the shared
-``spark.checkpoint.dir``).  Results are printed as a small table.
+The session's master, resources and shared ``spark.checkpoint.dir`` come
+from the environment (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
+Results are printed as a small table.
 """
 
 from __future__ import annotations
