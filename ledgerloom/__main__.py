@@ -3,6 +3,7 @@
     python -m ledgerloom run-day   --root R --lake L --state S --date 2030-01-30
     python -m ledgerloom backfill  --root R --table activity --start 2030-01-01 --end 2030-01-28
     python -m ledgerloom validate  --root R --quarantine Q
+    python -m ledgerloom compact   --root R --state S
 
 The session's master, resources and shared ``spark.checkpoint.dir`` come
 from the environment (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).
@@ -15,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import backfill, landing
+from .plans import backfill, daily, landing
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     check.add_argument("--root", required=True)
     check.add_argument("--quarantine", required=True, help="new folder for the verdicts")
 
+    squash = sub.add_parser("compact", help="fold each state table's change sets into a new base")
+    squash.add_argument("--root", required=True)
+    squash.add_argument("--state", required=True)
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerloom {args.command}").getOrCreate()
     if args.command == "run-day":
@@ -47,6 +52,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         out = getattr(backfill, f"{args.table}_backfill")(spark, args.root, args.start, args.end)
         out = out.groupBy().count()
+    elif args.command == "compact":
+        rows = []
+        for name in ("demographic", "activity", "promotion"):
+            store = getattr(daily, f"{name}_store")(spark, args.root, f"{args.state}/{name}")
+            pending = store.pending_change_sets()
+            if pending:
+                store.compact()
+            rows.append((name, pending))
+        out = spark.createDataFrame(rows, "table_name string, change_sets_folded int")
     else:
         out = landing.validate_landing_lines(spark, args.root, quarantine=args.quarantine).groupBy(
             "feed", "verdict").count()
