@@ -214,7 +214,9 @@ def promotion_store(spark: SparkSession, root: str, location: str | None = None)
 
 
 # Each day summary is cached while its merge runs (the key lookup and the
-# merge both read it) and released once the change set is written.
+# merge both read it), and so are the stored rows of the day's keys where
+# the merge reads them twice; both are released once the change set is
+# written.
 
 
 def stored_rows_of(store: StateTable, day: DataFrame, key: str) -> DataFrame:
@@ -228,14 +230,15 @@ def merge_demographic(store: StateTable, profiles: DataFrame, genders: DataFrame
                       skip_nulls: bool = False) -> str:
     """Write the day's winning profile rows into ``store``; returns the change set path."""
     day = demographic.day_profiles(profiles, genders, run_date).persist()
+    state = stored_rows_of(store, day, "user_id").persist()
     try:
-        state = stored_rows_of(store, day, "user_id")
         if skip_nulls:
             wins = demographic.profile_changes_skip_nulls(state, day)
         else:
             wins = demographic.profile_changes(state, day)
         return store.write_changes(_only_real_changes(wins, state, "user_id", DEMOGRAPHIC_COLUMNS))
     finally:
+        state.unpersist()
         day.unpersist()
 
 
@@ -252,11 +255,12 @@ def merge_activity(store: StateTable, qualified_rows: DataFrame, run_date: dt.da
 def merge_promotion(store: StateTable, events: DataFrame, campaigns: DataFrame, run_date: dt.date) -> str:
     """Write the day's winning voucher rows into ``store``."""
     day = promotion.day_vouchers(events, campaigns, run_date).persist()
+    state = stored_rows_of(store, day, "voucher_code").persist()
     try:
-        state = stored_rows_of(store, day, "voucher_code")
         wins = promotion.voucher_changes(state, day)
         return store.write_changes(_only_real_changes(wins, state, "voucher_code", PROMOTION_COLUMNS))
     finally:
+        state.unpersist()
         day.unpersist()
 
 
