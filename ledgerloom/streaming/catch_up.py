@@ -194,13 +194,13 @@ class FeedCatchUp:
         in_order = not replay and (last is None or days[0] > last)
         if self.order_free or in_order:
             affected = landed.where(F.col("run_date").isin(days)).persist()
+            keys = affected.select(self.key).where(F.col(self.key).isNotNull())
+            current = self.store.read().join(keys, self.key, "left_semi").persist()
             try:
-                stored = self.store.read()
-                keys = affected.select(self.key).where(F.col(self.key).isNotNull())
-                current = stored.join(keys, self.key, "left_semi")
                 folded = self.fold(current, affected)
                 self.store.write_changes(_differing(folded, current, self.key))
             finally:
+                current.unpersist()
                 affected.unpersist()
         else:
             self.store.write_changes(self.fold(self.start, landed))
