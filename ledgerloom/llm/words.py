@@ -13,8 +13,11 @@ import numpy as np
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+#: Also every other printable ASCII character that is no letter or digit.
+BLANKS_AND_MARKS = BLANKS.copy()
+BLANKS_AND_MARKS[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,15 +54,28 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One number for each word of the text, in order; null and blank texts have none."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+def text_bytes(text: str | None) -> np.ndarray:
+    """The UTF-8 bytes of a text; null counts as empty."""
+    return np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+
+
+def word_spans(data: np.ndarray, blanks: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end among the bytes."""
     edge = np.ones(len(data) + 2, dtype=bool)
-    edge[1:-1] = _BLANK[data]
+    edge[1:-1] = blanks[data]
     edges = np.flatnonzero(edge[1:] != edge[:-1])
-    if not len(edges):
-        return np.zeros(0, dtype=np.uint64)
-    return span_hashes(prefix_sums(_LOWER_VALUES[data]), edges[::2], edges[1::2])
+    return edges[::2], edges[1::2]
+
+
+def lower_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums over the bytes for :func:`span_hashes`, with A-Z as a-z."""
+    return prefix_sums(_LOWER_VALUES[data])
+
+
+def word_hashes(text: str | None, blanks: np.ndarray = BLANKS) -> np.ndarray:
+    """One number for each word of the text, in order; null and blank texts have none."""
+    data = text_bytes(text)
+    return span_hashes(lower_sums(data), *word_spans(data, blanks))
 
 
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
