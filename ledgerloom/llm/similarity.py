@@ -34,8 +34,10 @@ from ledgerloom.sources.tables import read_table
 #: Documents joined by one tree, and signatures combined at a time within a task.
 BLOCK = 64
 COMBINED_SIGNATURES = 1 << 20
-CLASS_GROWTH = 1.25
+CLASS_GROWTH = 1.5
 FANOUT = 4
+#: Rows of four numbers, about 50 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -232,8 +234,12 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     sizes = groups.groupBy("candidates").agg(F.count("*").alias("size"))
     number = lambda blocks: F.pmod(F.xxhash64("fingerprint"), blocks)
     folder = workspace(spark, "similar")
+    chosen = groups.join(one, "fingerprint").join(sizes, "candidates").checkpoint()
+    # Up to a counted size, sending the chosen numbers to every task spares moving all texts.
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     (
-        groups.join(one, "fingerprint").join(sizes, "candidates").join(docs.select("doc_id", "text"), "doc_id")
+        docs.select("doc_id", "text").join(chosen, "doc_id")
         .select(F.col("fingerprint").alias("node"), "candidates", F.ceil(F.col("size") / BLOCK).alias("blocks"), number(F.ceil(F.col("size") / BLOCK)).alias("part"), "text")
         .write.parquet(folder)
     )
