@@ -4,13 +4,14 @@ The join finds every pair at or over the threshold.  It runs in two steps.
 
 First, documents that could be similar meet by signatures.  A document's
 shingles are cut into parts by hash.  Two similar documents differ in fewer
-shingles than there are parts, so at least one part is the same in both.
+shingles than there are parts, so at least one part is the same in both.  All
+documents with one such part form a star around the smallest of them.
 
-Then signature trees join each set of documents that met.  A tree's leaves are
+Then signature trees join the documents of each star.  A tree's leaves are
 documents and its nodes hold the OR of their shingle bitmaps and the range of
 their sizes.  Two trees are traversed together, and a pair of nodes is left out
 as soon as the largest overlap that their bitmaps and sizes allow is too small,
-or if all documents below are linked already.  Sets of any size are joined in
+or if all documents below are linked already.  Stars of any size are joined in
 blocks of bounded size.
 """
 
@@ -31,9 +32,8 @@ from ledgerloom.llm.words import mix, shingle_set
 from ledgerloom.session import workspace
 from ledgerloom.sources.tables import read_table
 
-#: Documents joined by one tree, and signatures combined at a time within a task.
+#: Documents joined by one tree.
 BLOCK = 64
-COMBINED_SIGNATURES = 1 << 20
 CLASS_GROWTH = 1.5
 FANOUT = 4
 #: Rows of four numbers, about 50 MB.
@@ -89,56 +89,43 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def starred(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest node, and distinct (smallest node, other node) pairs."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    hubs = np.repeat(nodes[first], np.diff(np.append(first, len(keys))))
-    other = hubs != nodes
-    pairs = np.unique(np.stack([hubs[other], nodes[other]], axis=1), axis=0)
-    return keys[first], nodes[first], pairs
-
-
-def columns(names: list[str], *values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64, copy=False)) for v in values], names=names)
-
-
 def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of set fingerprints that share a signature, as stars around the smallest.
+    """(hub, node) of set fingerprints that share a signature, the smallest of them being the hub.
 
-    A task keeps one row per signature and turns further documents with it into
-    a pair, sent as a signature that only the two have.  So a signature has at
-    most one row for each batch of a task, however many documents share it.
+    All sets with one signature meet at one hub.  Rows arrive sorted and are
+    read as a stream, so a signature that very many sets share takes no memory.
     """
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, waiting = [], [], 0
-
-        def combined() -> pa.RecordBatch:
-            key, hub, pairs = starred(np.concatenate(keys).astype(np.int64), np.concatenate(nodes))
-            own = mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64)).astype(np.int64)
-            return columns(["key", "node"], np.concatenate([key, own, own]), np.concatenate([hub, pairs[:, 0], pairs[:, 1]]))
+    def rows_of(names: tuple[str, str], keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(nodes.astype(np.int64))], names=names)
 
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            keys, nodes = [np.zeros(0, np.uint64)], []
             for text in batch.column(0):
                 own = shingle_set(text.as_py(), words)
-                keys.append(signatures(own, percent))
-                nodes.append(np.full(len(keys[-1]), fingerprint(own)))
-                waiting += len(keys[-1])
-                if waiting >= COMBINED_SIGNATURES:
-                    yield combined()
-                    keys, nodes, waiting = [], [], 0
-        if waiting:
-            yield combined()
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if parts:
-            pairs = starred(*map(np.concatenate, zip(*parts)))[2]
-            yield columns(["a", "b"], pairs[:, 0], pairs[:, 1])
+                node = fingerprint(own)
+                if node not in seen:
+                    seen.add(node)
+                    keys.append(signatures(own, percent))
+                    nodes.append((node, len(keys[-1])))
+            counts = np.array(nodes, dtype=np.int64).reshape(-1, 2)
+            yield rows_of(("key", "node"), np.concatenate(keys), np.repeat(counts[:, 0], counts[:, 1]))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, hub = None, None
+        for batch in batches:
+            keys, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            if not len(keys):
+                continue
+            first = np.flatnonzero(np.append(keys[0] != key, keys[1:] != keys[:-1]))
+            hubs = np.append(hub if key is not None else 0, nodes[first])[np.searchsorted(first, np.arange(len(keys)), side="right")]
+            key, hub = keys[-1], hubs[-1]
+            pairs = np.unique(np.stack([hubs, nodes], axis=1)[hubs != nodes], axis=0)
+            yield rows_of(("hub", "node"), pairs[:, 0], pairs[:, 1])
 
-    rows = texts.select("text").mapInArrow(signed, "key long, node long")
-    return rows.repartition("key").mapInArrow(paired, "a long, b long").distinct()
+    rows = texts.select("text").mapInArrow(signed, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    return rows.mapInArrow(joined, "hub long, node long").distinct()
 
 
 class SignatureTree:
@@ -229,45 +216,44 @@ def tree_links(blocks: DataFrame, words: int, percent: int) -> DataFrame:
 def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root) of every set that is linked to another one."""
     spark = docs.sparkSession
-    groups = components(met(docs, words, percent)).toDF("fingerprint", "candidates")
-    one = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    sizes = groups.groupBy("candidates").agg(F.count("*").alias("size"))
-    number = lambda blocks: F.pmod(F.xxhash64("fingerprint"), blocks)
-    folder = workspace(spark, "similar")
-    chosen = groups.join(one, "fingerprint").join(sizes, "candidates").checkpoint()
+    pairs = met(docs, words, percent).checkpoint()
+    stars = pairs.union(pairs.select("hub", "hub").distinct())
+    blocks = F.ceil(F.col("count") / BLOCK).alias("blocks")
+    sizes = stars.groupBy("hub").count().select("hub", blocks)
+    part = F.pmod(F.xxhash64("node"), "blocks").alias("part")
+    places = stars.join(sizes, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks", part)).alias("places"))
+    one = sets.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("doc_id"))
+    chosen = places.join(one, "node").checkpoint()
     # Up to a counted size, sending the chosen numbers to every task spares moving all texts.
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
-    (
-        docs.select("doc_id", "text").join(chosen, "doc_id")
-        .select(F.col("fingerprint").alias("node"), "candidates", F.ceil(F.col("size") / BLOCK).alias("blocks"), number(F.ceil(F.col("size") / BLOCK)).alias("part"), "text")
-        .write.parquet(folder)
-    )
-    found = spark.read.parquet(folder)
-    tasks = 1 + found.count() // BLOCK
-
-    # Every block of a large group is joined together with the group's first block.
-    places = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("part"))
-    placed = found.select("node", "text", F.col("node").alias("known"), "candidates", "blocks", F.explode(places).alias("place"))
-    task = F.when(F.col("blocks") > 1, F.xxhash64("candidates", "place")).otherwise(F.pmod(F.xxhash64("candidates"), F.lit(tasks)))
-    links = tree_links(placed.select(task.alias("task"), F.xxhash64("candidates", "place").alias("block"), "node", "known", "text"), words, percent).checkpoint()
+    folder = workspace(spark, "similar")
+    docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "places", "text").write.parquet(folder)
+    found = spark.read.parquet(folder).select("node", "text", F.explode("places").alias("p")).select("node", "text", "p.*")
+    tasks = 1 + pairs.count() // BLOCK
+
+    # Every block of a large star is joined together with the star's first block.
+    where = F.when(F.col("part") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("part"))
+    placed = found.withColumn("place", F.explode(where)).withColumn("block", F.xxhash64("hub", "place"))
+    task = F.when(F.col("blocks") > 1, F.col("block")).otherwise(F.pmod("block", F.lit(tasks)))
+    links = tree_links(placed.select(task.alias("task"), "block", "node", F.col("node").alias("known"), "text"), words, percent).checkpoint()
     roots = components(links)
 
-    # What a large group's biggest component leaves over still has to meet all its other blocks.
-    large = found.filter("blocks > 1").select("node", "candidates", "part", "blocks", "text").join(roots, "node", "left")
-    large = large.withColumn("known", F.coalesce("root", "node")).drop("root")
-    counts = large.groupBy("candidates", "known").count()
-    biggest = counts.groupBy("candidates").agg(F.max_by("known", F.struct("count", "known")).alias("biggest"), F.sum("count").alias("all"), F.max("count").alias("most"))
-    biggest = biggest.filter(F.col("all") > F.col("most")).withColumn("rest", F.ceil((F.col("all") - F.col("most")) / BLOCK)).checkpoint()
+    # What a large star's biggest component leaves over still has to meet all its other blocks.
+    large = found.filter("blocks > 1").join(roots, "node", "left").withColumn("known", F.coalesce("root", "node")).drop("root")
+    counts = large.groupBy("hub", "known").count()
+    biggest = counts.groupBy("hub").agg(
+        F.max_by("known", F.struct("count", "known")).alias("biggest"), (F.sum("count") - F.max("count")).alias("others")
+    )
+    biggest = biggest.filter("others > 0").select("hub", "biggest", F.ceil(F.col("others") / BLOCK).alias("rests")).checkpoint()
     if biggest.isEmpty():
         return roots
-    left = large.join(biggest, "candidates")
-    rest = F.pmod(F.xxhash64("node", F.lit(1)), F.col("rest"))
-    every = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
-    own = left.filter("known <> biggest").select("*", rest.alias("r"), F.explode(every(F.col("blocks"))).alias("p"))
-    others = left.select("*", F.explode(every(F.col("rest"))).alias("r"), F.col("part").alias("p"))
-    pairs = own.unionByName(others).withColumn("task", F.xxhash64("candidates", "r", "p"))
-    more = tree_links(pairs.select("task", F.col("task").alias("block"), "node", "known", "text"), words, percent)
+    left = large.join(biggest, "hub")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    rest = left.filter("known <> biggest").withColumn("r", F.pmod(F.xxhash64("node", F.lit(1)), "rests")).withColumn("p", every("blocks"))
+    whole = left.withColumn("r", every("rests")).withColumn("p", F.col("part"))
+    meeting = rest.unionByName(whole).withColumn("task", F.xxhash64("hub", "r", "p"))
+    more = tree_links(meeting.select("task", F.col("task").alias("block"), "node", "known", "text"), words, percent)
     return components(links.union(more))
 
 
