@@ -33,9 +33,13 @@ from ledgerloom.session import workspace
 from ledgerloom.sources.tables import read_table
 
 #: Documents joined by one tree.
-BLOCK = 64
+BLOCK = 256
 CLASS_GROWTH = 1.5
 FANOUT = 4
+#: Small stars share tasks of about so many documents.
+SMALL_TASK = 64
+#: Nodes of this level, with 16 documents each, are compared document by document.
+COMPARED_LEVEL = 2
 #: Rows of four numbers, about 50 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -129,34 +133,43 @@ def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 class SignatureTree:
-    """Nodes over sets in a given order, from single sets up to one root."""
+    """Nodes over sets in a given order, from single sets up to one root.
+
+    A shingle that two or more of the sets have gets a bit of its own, so the
+    common bits of two sets are their exact overlap.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
         sizes = np.array([len(s) for s in sets])
-        bits = 1 << min(16, max(8, int(4 * sizes.max()).bit_length()))
-        maps = np.zeros((len(sets), bits), dtype=bool)
-        for row, own in zip(maps, sets):
-            row[(own & np.uint64(bits - 1)).astype(np.int64)] = True
-        packed = np.packbits(maps, axis=1).view(np.uint64)
-        #: Sets whose shingles share a bit may overlap by more than their bitmaps do.
-        hidden = sizes - np.bitwise_count(packed).sum(1)
-        self.levels = [(packed, sizes, sizes, hidden)]
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        _, own, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        bits = np.cumsum(counts > 1) - 1
+        shared = counts[own] > 1
+        packed = np.zeros((len(sets), 8 * (1 + (int(bits[-1]) + 1) // 64)), dtype=np.uint8)
+        at = bits[own[shared]]
+        np.bitwise_or.at(packed, (rows[shared], at >> 3), (1 << (at & 7)).astype(np.uint8))
+        self.levels = [(packed.view(np.uint64), sizes, sizes)]
         while len(self.levels[-1][0]) > 1:
-            maps, low, high, hidden = self.levels[-1]
+            maps, low, high = self.levels[-1]
             cuts = np.arange(0, len(maps), FANOUT)
-            self.levels.append((
-                np.bitwise_or.reduceat(maps, cuts), np.minimum.reduceat(low, cuts),
-                np.maximum.reduceat(high, cuts), np.maximum.reduceat(hidden, cuts),
-            ))
+            self.levels.append((np.bitwise_or.reduceat(maps, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
 
     def may_link(self, level: int, i: int, j: int, percent: int) -> bool:
         """Whether some set below node i could be similar to one below node j."""
-        maps, low, high, hidden = self.levels[level]
+        maps, low, high = self.levels[level]
         if high[i] * 100 < low[j] * percent or high[j] * 100 < low[i] * percent:
             return False
-        most = int(np.bitwise_count(maps[i] & maps[j]).sum()) + int(min(hidden[i], hidden[j]))
+        most = int(np.bitwise_count(maps[i] & maps[j]).sum())
         return most * (100 + percent) >= percent * int(low[i] + low[j])
 
+    def links(self, left: slice, right: slice, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of similar sets between two short ranges."""
+        maps, sizes, _ = self.levels[0]
+        common = np.stack([np.bitwise_count(row & maps[right]).sum(1) for row in maps[left]]).astype(np.int64)
+        total = sizes[left][:, None] + sizes[right][None, :]
+        a, b = np.nonzero(100 * common >= percent * (total - common))
+        return a + left.start, b + right.start
+
 
 def linked(sets: list[np.ndarray], percent: int, groups: list[int]) -> list[int]:
     """For each set the number of its group, after all links between the sets.
@@ -171,18 +184,18 @@ def linked(sets: list[np.ndarray], percent: int, groups: list[int]) -> list[int]
     while waiting:
         level, i, j = waiting.pop()
         width = FANOUT**level
-        left, right = group[i * width : (i + 1) * width], group[j * width : (j + 1) * width]
-        if (left == left[0]).all() and (right == left[0]).all() or not tree.may_link(level, i, j, percent):
+        left, right = slice(i * width, (i + 1) * width), slice(j * width, (j + 1) * width)
+        first = group[left.start]
+        if (group[left] == first).all() and (group[right] == first).all() or not tree.may_link(level, i, j, percent):
             continue
-        if level:
+        if level > COMPARED_LEVEL:
             below = len(tree.levels[level - 1][0])
             children = lambda node: range(node * FANOUT, min((node + 1) * FANOUT, below))
             waiting += [(level - 1, a, b) for a in children(i) for b in children(j) if a <= b]
             continue
-        a, b = sets[order[i]], sets[order[j]]
-        shared = len(a) + len(b) - len(np.union1d(a, b))
-        if 100 * shared >= percent * (len(a) + len(b) - shared):
-            group[group == group[j]] = group[i]
+        for a, b in zip(*tree.links(left, right, percent)):
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
     out = [0] * len(sets)
     for place, i in enumerate(order):
         out[i] = int(group[place])
@@ -220,7 +233,7 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     stars = pairs.union(pairs.select("hub", "hub").distinct())
     blocks = F.ceil(F.col("count") / BLOCK).alias("blocks")
     sizes = stars.groupBy("hub").count().select("hub", blocks)
-    part = F.pmod(F.xxhash64("node"), "blocks").alias("part")
+    part = F.pmod(F.xxhash64("node", "hub"), "blocks").alias("part")
     places = stars.join(sizes, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks", part)).alias("places"))
     one = sets.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     chosen = places.join(one, "node").checkpoint()
@@ -230,12 +243,13 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     folder = workspace(spark, "similar")
     docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "places", "text").write.parquet(folder)
     found = spark.read.parquet(folder).select("node", "text", F.explode("places").alias("p")).select("node", "text", "p.*")
-    tasks = 1 + pairs.count() // BLOCK
+    tasks = 1 + pairs.count() // SMALL_TASK
 
     # Every block of a large star is joined together with the star's first block.
     where = F.when(F.col("part") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("part"))
     placed = found.withColumn("place", F.explode(where)).withColumn("block", F.xxhash64("hub", "place"))
     task = F.when(F.col("blocks") > 1, F.col("block")).otherwise(F.pmod("block", F.lit(tasks)))
+    # Blocks are dealt anew in each star, so documents that share several stars meet many others.
     links = tree_links(placed.select(task.alias("task"), "block", "node", F.col("node").alias("known"), "text"), words, percent).checkpoint()
     roots = components(links)
 
