@@ -4,8 +4,9 @@ A byte goes if a string of 200 bytes that covers it starts at another place too,
 in the same document or in any other.  Suffix arrays find these strings.  To
 keep them small and apart, each string is assigned to its anchor, the short
 byte run with the smallest hash inside it, so equal strings have equal anchors.
-Anchors that occur once rule their strings out.  The stretches of text around
-the others are dealt into shards by anchor.  Each shard sorts its suffixes and
+Anchors that occur once rule their strings out, and equal stretches of text
+around an anchor count as copies.  Where the stretches differ, they are dealt
+into shards by anchor.  Each shard sorts its suffixes and
 compares neighbours; an anchor with too many stretches for one shard is spread
 over several, and every two of them are merged by binary search.
 """
@@ -119,23 +120,40 @@ def repeated_anchors(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     return rows.repartition("route").mapInArrow(kept, "route long, text_id long, span long").select("text_id", "span")
 
 
-def stretches(marked: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(text_id, first, stretch, anchor, bytes) of every listed run: the bytes of its strings and their hash."""
-    fields = [("text_id", pa.int64()), ("first", pa.int64()), ("stretch", pa.int64()), ("anchor", pa.int64()), ("bytes", pa.binary())]
+def stretches(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """(text_id, first, last, anchor, stretch) of every listed run; ``stretch`` is the hash of its bytes."""
+    names = ["text_id", "first", "last", "anchor", "stretch"]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [[np.zeros(0, np.int64)] * 5]
             for number, text, spans in zip(*batch.columns):
                 data = as_bytes(text)
                 keys, first, last = anchors(data, length, anchor)
-                listed = np.isin(first << 8 | last - first, spans.values.to_numpy())
-                keys, first, end = keys[listed], first[listed], last[listed] + length
-                whole = span_hashes(prefix_sums(BYTE_VALUES[data]), first, end)
-                pieces = [data[a:b].tobytes() for a, b in zip(first, end)]
-                values = np.full(len(first), number.as_py()), first, whole.astype(np.int64), keys.astype(np.int64), pieces
-                yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, (_, kind) in zip(values, fields)], schema=pa.schema(fields))
+                known = np.isin(first << 8 | last - first, spans.values.to_numpy())
+                keys, first, last = keys[known], first[known], last[known]
+                whole = span_hashes(prefix_sums(BYTE_VALUES[data]), first, last + length)
+                found.append([np.full(len(first), number.as_py()), first, last, keys.astype(np.int64), whole.astype(np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
+
+    return texts.select("text_id", "text", "spans").mapInArrow(listed, ", ".join(f"{name} long" for name in names))
+
+
+def with_bytes(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """(stretch, anchor, copies, bytes) of the chosen runs, read from their texts."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, runs in zip(*batch.columns):
+                data = as_bytes(text)
+                for run in runs.as_py():
+                    rows.append((run["stretch"], run["anchor"], run["copies"], data[run["first"] : run["last"] + length].tobytes()))
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["stretch", "anchor", "copies", "bytes"])
 
-    return marked.select("text_id", "text", "spans").mapInArrow(cut, "text_id long, first long, stretch long, anchor long, bytes binary")
+    runs = chosen.groupBy("text_id").agg(F.collect_list(F.struct("stretch", "anchor", "copies", "first", "last")).alias("runs"))
+    return texts.select("text_id", "text").join(runs, "text_id").select("text", "runs").mapInArrow(cut, "stretch long, anchor long, copies long, bytes binary")
 
 
 def repeated_in(shards: DataFrame, length: int) -> DataFrame:
@@ -145,6 +163,8 @@ def repeated_in(shards: DataFrame, length: int) -> DataFrame:
     is a shard of its own; in one with two, each side is searched in the other.
     """
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        # Copies of one text bring the same stretch.
+        rows = rows.drop_duplicates("stretch")
         sides = [rows[rows["side"] == side] for side in (0, 1)]
         if len(sides[1]):
             strings = [list(side["bytes"]) for side in sides]
@@ -152,9 +172,7 @@ def repeated_in(shards: DataFrame, length: int) -> DataFrame:
                 return pd.DataFrame(columns=["stretch", "starts"])
             found = [flags for own, other in (strings, strings[::-1]) for flags in starts_found_in(own, sorted_strings(other, length), length)]
         else:
-            # Two copies of a stretch show that all its strings are repeated; more would add nothing.
-            own = list(sides[0]["bytes"])
-            found = repeated_starts(own + [b for b, n in zip(own, sides[0]["copies"]) if n > 1], length)[: len(own)]
+            found = [flags | (copies > 1) for flags, copies in zip(repeated_starts(list(sides[0]["bytes"]), length), sides[0]["copies"])]
         names = [*sides[0]["stretch"], *sides[1]["stretch"]]
         return pd.DataFrame([(name, flags.tobytes()) for name, flags in zip(names, found) if flags.any()], columns=["stretch", "starts"])
 
@@ -186,12 +204,20 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
     runs = repeated_anchors(given, length, anchor).groupBy("text_id").agg(F.collect_set("span").alias("spans"))
     folder = workspace(spark, "repeats")
     given.select("text_id", "text").join(runs, "text_id").write.parquet(f"{folder}/texts")
-    pieces = stretches(spark.read.parquet(f"{folder}/texts"), length, anchor)
-    once = pieces.groupBy("stretch").agg(F.first("anchor").alias("anchor"), F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
-    once.write.parquet(f"{folder}/stretches")
+    texts = spark.read.parquet(f"{folder}/texts")
+    stretches(texts, length, anchor).write.parquet(f"{folder}/runs")
+    pieces = spark.read.parquet(f"{folder}/runs")
+
+    # Where all stretches of an anchor are equal, each is a copy; only differing ones need their bytes compared.
+    kinds = pieces.groupBy("anchor").agg((F.min("stretch") != F.max("stretch")).alias("differ"))
+    known = pieces.join(kinds, "anchor")
+    once = known.filter("differ").groupBy("stretch").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run"), F.count("*").alias("copies"))
+    with_bytes(texts, once.select("stretch", "copies", "run.*"), length).write.parquet(f"{folder}/stretches")
     found = repeated_in(shards_of(spark.read.parquet(f"{folder}/stretches")), length)
-    places = pieces.select("text_id", "first", "stretch").distinct().join(found, "stretch")
-    marks = places.groupBy("text_id").agg(F.collect_list(F.struct("first", "starts")).alias("marks"))
+    copied = known.filter("not differ").select("text_id", "first", "last", F.lit(None).cast("binary").alias("starts")).distinct()
+    places = pieces.select("text_id", "first", "last", "stretch").distinct().join(found, "stretch")
+    places = places.select("text_id", "first", "last", "starts").union(copied)
+    marks = places.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "starts")).alias("marks"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
@@ -200,9 +226,13 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
             data = np.frombuffer((text or "").encode(), dtype=np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int64)
             for mark in own if own is not None else ():
-                starts = mark["first"] + np.flatnonzero(np.frombuffer(mark["starts"], dtype=bool))
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + length, -1)
+                if mark["starts"] is None:
+                    change[mark["first"]] += 1
+                    change[mark["last"] + length] -= 1
+                else:
+                    starts = mark["first"] + np.flatnonzero(np.frombuffer(mark["starts"], dtype=bool))
+                    change[starts] += 1
+                    change[starts + length] -= 1
             gone = np.cumsum(change)[:-1] > 0
             out.append((data[~gone].tobytes(), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum())))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
