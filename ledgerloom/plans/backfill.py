@@ -16,8 +16,11 @@ from .common import LAKE_END, LAKE_START, as_date
 from .daily import DAILY_ACTIVITY_SQL, LATEST_PROFILE_PER_DAY_SQL, VOUCHER_VALID_DATE_SQL
 
 
-def _in_range(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return df.where(F.col("run_date").between(F.lit(start), F.lit(end)))
+def _in_range(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Rows of the run dates from start to end; without a bound, of all days present on that side."""
+    if start is not None:
+        df = df.where(F.col("run_date") >= F.lit(start))
+    return df if end is None else df.where(F.col("run_date") <= F.lit(end))
 
 
 def _persist_table(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
@@ -43,18 +46,18 @@ def promotion_day_rows(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     return promotion.newest_per_voucher_day(dated)
 
 
-def demographic_state_after(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def demographic_state_after(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Demographic state after the range, as a lazy plan (nothing written)."""
     t = Tables(prepare(spark), root)
     return demographic.fold_days(t.demographic_state, demographic_day_rows(t, as_date(start), as_date(end)))
 
 
-def activity_state_after(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def activity_state_after(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     t = Tables(prepare(spark), root)
     return activity.fold_days(t.activity_state, activity_day_rows(t, as_date(start), as_date(end)))
 
 
-def promotion_state_after(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def promotion_state_after(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     t = Tables(prepare(spark), root)
     return promotion.fold_days(t.promotion_state, promotion_day_rows(t, as_date(start), as_date(end)))
 
@@ -88,13 +91,13 @@ def activity_rebuild_from_lake(spark: SparkSession, root: str) -> DataFrame:
     return _persist_table(spark, rows, "activity_rebuild")
 
 
-def demographic_history(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def demographic_history(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Every demographic version a user had while the days were applied in order."""
     t = Tables(prepare(spark), root)
     return demographic.history(t.demographic_state, demographic_day_rows(t, as_date(start), as_date(end)))
 
 
-def profile_versions_per_day(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def profile_versions_per_day(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Users whose demographic row gets a new version on each run date, applying days in order."""
     versions = demographic_history(spark, root, start, end)
     return versions.where(F.col("run_date").isNotNull()).groupBy("run_date").agg(
@@ -102,7 +105,7 @@ def profile_versions_per_day(spark: SparkSession, root: str, start=LAKE_START, e
     )
 
 
-def state_change_volume(spark: SparkSession, root: str, start=LAKE_START, end=LAKE_END) -> DataFrame:
+def state_change_volume(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Per state table and run date, the keys a daily merge writes when the
     range's days are applied one by one in ascending order.
 

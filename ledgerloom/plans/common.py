@@ -10,8 +10,10 @@ LAKE_START = dt.date(2030, 1, 1)
 LAKE_END = dt.date(2030, 1, 28)
 
 
-def as_date(value: dt.date | str) -> dt.date:
-    """A run date from a ``date`` or an ISO ``yyyy-MM-dd`` string, parsed in Python."""
+def as_date(value: dt.date | str | None) -> dt.date | None:
+    """A run date from a ``date`` or an ISO ``yyyy-MM-dd`` string, parsed in Python; None stays None."""
+    if value is None:
+        return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

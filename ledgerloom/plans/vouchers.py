@@ -163,11 +163,11 @@ HORIZON_END = dt.datetime(2030, 1, 29, 0, 0, 0)
 VOUCHER_REDEMPTION_WINDOW_SQL = _redemption_window_sql(HORIZON_END)
 
 
-def voucher_redemption_window(spark: SparkSession, root: str, horizon_end: dt.datetime = HORIZON_END) -> DataFrame:
+def voucher_redemption_window(spark: SparkSession, root: str, horizon_end: dt.datetime | None = None) -> DataFrame:
     """Per campaign, the share of vouchers used within 1, 3 and 7 days of their grant.
 
-    Only vouchers whose whole window ends by ``horizon_end`` (the end of the
-    observed events) count, so late grants do not look unused merely because
+    Only vouchers whose whole window ends by ``horizon_end`` (by default the
+    end of the last run date present) count, so late grants do not look unused merely because
     their window is cut off.  The window list is fixed and tiny, so each grant
     fans out to at most three rows.
     """
@@ -175,6 +175,9 @@ def voucher_redemption_window(spark: SparkSession, root: str, horizon_end: dt.da
 
     t = Tables(prepare(spark), root)
     grants = voucher_grants(t.voucher_events)
+    if horizon_end is None:
+        last_day = t.voucher_events.agg(F.max("run_date")).first()[0] or dt.date.min
+        horizon_end = dt.datetime.combine(last_day, dt.time()) + dt.timedelta(days=1)
     end = F.to_timestamp(F.lit(horizon_end.strftime("%Y-%m-%d %H:%M:%S")))
     fanned = grants.select(
         "campaign_id", "grant_at", "first_use_at",

@@ -287,7 +287,8 @@ def use_disk_backed_state(spark: SparkSession) -> None:
     session chose a provider: these jobs' state grows with distinct ids, and
     the default provider holds all of it in executor memory.  A restarted
     query keeps the provider recorded in its checkpoint."""
-    if spark.conf.get(STATE_PROVIDER_KEY, "").endswith("HDFSBackedStateStoreProvider"):
+    chosen = spark.conf.get(STATE_PROVIDER_KEY, "")
+    if not chosen or chosen.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 

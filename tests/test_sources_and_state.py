@@ -106,3 +106,40 @@ def test_compaction_keeps_rows_and_resets_pending(spark):
     table.write_changes(spark.createDataFrame([(1, 40, 1, "Male", None)], DEMOGRAPHIC))
     assert {r.user_id: r.age for r in table.read().collect()}[1] == 40
     assert table.read().count() == 4
+
+
+def test_unfinished_writes_are_ignored(spark, tmp_path):
+    from ledgerloom.operators.state import StateTable
+
+    table = StateTable(spark, f"file://{tmp_path}/state", "k", ["k", "v"])
+    table.write_changes(spark.createDataFrame([(i, "old") for i in range(8)], "k long, v string"))
+    for kind in ("changes", "bases"):
+        # Made-up leftovers of a driver that died before it could commit.
+        partial = tmp_path / "state" / kind / "seq=9999999999999999"
+        spark.createDataFrame([(1, "partial")], "k long, v string").write.parquet(f"file://{partial}")
+        (partial / "_SUCCESS").unlink()
+    assert {r.v for r in table.read().collect()} == {"old"} and table.read().count() == 8
+    table.write_changes(spark.createDataFrame([(1, "new")], "k long, v string"))
+    assert {r.k: r.v for r in table.read().collect()}[1] == "new"
+
+
+def test_last_field_keeps_no_second_carriage_return(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.functions.parsing import parse_field
+
+    row = spark.createDataFrame([("12\r", "2030-01-01\n", "2030-01-01 01:02:03\r")], "a string, b string, c string")
+    fields = [parse_field(F.col("a"), "int"), parse_field(F.col("b"), "date"), parse_field(F.col("c"), "timestamp")]
+    assert tuple(row.select(*fields).first()) == (None, None, None)
+
+
+def test_whole_lake_jobs_read_days_after_the_known_range(spark, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.plans.backfill import _in_range
+
+    days = spark.createDataFrame([(dt.date(2030, 1, 1),), (dt.date(2031, 5, 1),)], "run_date date")
+    assert _in_range(days, None, None).count() == 2
+    assert _in_range(days, None, dt.date(2030, 12, 31)).count() == 1
