@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from ledgerloom.sources.tables import read_table
 
 LEAF_CHARS = 128
-TABLE_PIECES = 700_000
+TABLE_PIECES = 400_000
 #: Letters that lower-casing and Unicode composition treat one by one, and a mark after them.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([^A-Za-z0-9\\s'\x7f-\U0010ffff]*)")
 
