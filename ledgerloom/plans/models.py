@@ -1,10 +1,8 @@
 """Models and segments over the lake, trained and applied with Spark ML.
 
-Point-in-time features come from per-user daily totals, accumulated over a
-dense calendar grid: each user has one row per calendar day however busy
-they are, so the running sums are bounded per user and a very busy user does
-not concentrate work in one task.  Models are Spark ML pipelines, trained
-and scored on the executors.
+What a model knows about a moment comes from daily totals of earlier days, so
+a very busy user costs one row per day.  Models are Spark ML pipelines,
+trained and scored on the executors.
 """
 
 from __future__ import annotations
@@ -18,49 +16,29 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..operators import promotion
-from ..operators.codes import bounded_broadcast
+from ..operators.history import totals_before
 from ..schemas import GIVEN, USED
 from ..session import prepare, workspace
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_table
 from .backfill import activity_state_after, demographic_state_after
-from .common import LAKE_END, LAKE_START
 from .daily import qualified
 
 SCORING_CUTOFF = dt.datetime(2030, 1, 22, 0, 0, 0)
+#: A voucher counts as redeemed when it is used within so many days of its grant.
+REDEMPTION_DAYS = 3
 
 
 def _days_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(86_400_000_000)
 
 
-def history_before(daily: DataFrame, values: list[str], first: dt.date, last: dt.date) -> DataFrame:
-    """Per user and calendar day ``d`` in [first, last]: sums of ``values`` over days before ``d``.
-
-    ``daily`` holds one row per user and day.  Days before ``first`` are
-    folded into ``first - 1``, so they still count.
-    """
-    clamped = daily.withColumn("day", F.greatest(F.col("day"), F.lit(first - dt.timedelta(days=1)))).groupBy(
-        "user_id", "day"
-    ).agg(*[F.sum(c).alias(c) for c in values])
-    users = clamped.select("user_id").distinct()
-    grid = users.select(
-        "user_id", F.explode(F.sequence(F.lit(first - dt.timedelta(days=1)), F.lit(last))).alias("day")
-    )
-    filled = grid.join(clamped, ["user_id", "day"], "left").fillna(0, subset=values)
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return filled.select(
-        "user_id", "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}") for c in values]
-    )
-
-
 def voucher_grants(events: DataFrame) -> DataFrame:
     """Each voucher's grant (earliest exact GIVEN event with a time; on a tie the
     smaller campaign, then user, NULL first) and its first use at or after it.
 
-    ``label`` is 1 when the voucher was used at or after its grant.
+    ``label`` is 1 when that use came less than ``REDEMPTION_DAYS`` after the grant.
     """
     ev = events.where(F.col("voucher_code").isNotNull() & F.col("event_at").isNotNull())
     grants = ev.groupBy("voucher_code").agg(
@@ -73,12 +51,7 @@ def voucher_grants(events: DataFrame) -> DataFrame:
     )
     # Distinct use times per code, combined map-side, so copied events of a
     # busy code are collapsed before the join.
-    uses = (
-        ev.where(F.col("status") == USED)
-        .groupBy("voucher_code", F.col("event_at").alias("use_at"))
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .drop("_copies")
-    )
+    uses = ev.where(F.col("status") == USED).select("voucher_code", F.col("event_at").alias("use_at")).distinct()
     first_use = (
         uses.join(grants.select("voucher_code", "grant_at"), "voucher_code")
         .where(F.col("use_at") >= F.col("grant_at"))
@@ -87,64 +60,30 @@ def voucher_grants(events: DataFrame) -> DataFrame:
     )
     return grants.join(first_use, "voucher_code", "left").select(
         "*",
-        F.to_date("grant_at").alias("grant_day"),
-        F.col("first_use_at").isNotNull().cast("int").alias("label"),
+        F.to_date("grant_at").alias("day"),
+        F.coalesce(F.col("first_use_at") < F.col("grant_at") + F.make_dt_interval(days=F.lit(REDEMPTION_DAYS)), F.lit(False))
+        .cast("int").alias("label"),
     )
 
 
 VOUCHER_FEATURES = [
-    "observed_days", "log_observed_days", "campaign_rate", "is_fixed_deadline", "lifetime_days", "days_to_deadline", "valid_days",
+    "campaign_rate", "is_fixed_deadline", "lifetime_days", "days_to_deadline", "valid_days",
     "prior_tx", "prior_payments", "prior_active_days", "prior_grants", "prior_uses",
-    "stored_payer", "stored_recency", "stored_apps", "age", "is_male",
+    "stored_payer", "tenure_days", "age", "is_male",
 ]
 
 
-def labelled_grants(events: DataFrame, cutoff: dt.datetime = SCORING_CUTOFF) -> DataFrame:
-    """Voucher grants with ``train`` (granted before the cutoff) and ``train_label``.
-
-    Training rows are seen as of the cutoff: their outcome is a use before
-    the cutoff, and their observation window ends there, exactly as the
-    scored rows' window ends with the lake.
-    """
-    cutoff_ts = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
-    train = F.col("grant_at") < cutoff_ts
-    return voucher_grants(events).select(
-        "*",
-        train.alias("train"),
-        F.when(train, F.coalesce(F.col("first_use_at") < cutoff_ts, F.lit(False)).cast("int"))
-        .otherwise(F.col("label"))
-        .cast("double").alias("train_label"),
-    )
-
-
-def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORING_CUTOFF,
-                     horizon: dt.date = LAKE_END, grants: DataFrame | None = None) -> DataFrame:
-    """One row per granted voucher: label, whether it trains the model, and features.
+def voucher_features(spark: SparkSession, root: str, grants: DataFrame) -> DataFrame:
+    """The grants with features known when each was made.
 
-    Every feature is known at grant time: how long the voucher can be
-    observed until the end of ``horizon`` (outcomes are only seen until
-    then, so a late grant has had less time to be used), campaign terms, the
-    campaign's use rate among vouchers granted before the cutoff, and the
-    user's history on days before the grant day.
+    Campaign terms are fixed.  Past behaviour is that of days before the
+    grant's day, and stored profiles and activity count only where they are
+    not dated after it.  A campaign's redemption rate uses only vouchers whose
+    outcome was settled by then, drawn towards the rate of all campaigns.
     """
     t = Tables(prepare(spark), root)
-    cutoff_ts = F.to_timestamp(F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")))
-    if grants is None:
-        grants = labelled_grants(t.voucher_events, cutoff)
-    stats = grants.agg(
-        F.avg(F.when(F.col("train"), F.col("train_label"))).alias("base_rate"),
-        F.max("grant_day").alias("last_day"),
-    ).first()
-    base_rate = stats["base_rate"] or 0.0
-
-    terms = bounded_broadcast(t.campaign_terms)
-    lake_end = F.to_timestamp(F.lit((horizon + dt.timedelta(days=1)).isoformat()))
-    window_end = F.when(F.col("train"), cutoff_ts).otherwise(lake_end)
-    observed = F.greatest(_days_between(window_end, F.col("grant_at")), F.lit(0.0))
-    with_terms = grants.join(terms, "campaign_id", "left").select(
-        "*",
-        observed.alias("observed_days"),
-        F.log1p(observed).alias("log_observed_days"),
+    with_terms = grants.join(t.campaign_terms, "campaign_id", "left").select(
+        *grants.columns,
         (F.col("campaign_type") == 1).cast("double").alias("is_fixed_deadline"),
         (F.col("lifetime_seconds") / 86400.0).alias("lifetime_days"),
         _days_between(F.col("expires_at"), F.col("grant_at")).alias("days_to_deadline"),
@@ -155,60 +94,43 @@ def voucher_features(spark: SparkSession, root: str, cutoff: dt.datetime = SCORI
         ).alias("valid_days"),
     )
 
-    rates = (
-        grants.where("train").groupBy("campaign_id")
-        .agg(F.sum("train_label").alias("_used"), F.count(F.lit(1)).alias("_n"))
-    )
-    prior_weight = 20.0
-    rates = bounded_broadcast(rates.select(
-        "campaign_id",
-        ((F.col("_used") + F.lit(prior_weight * base_rate)) / (F.col("_n") + F.lit(prior_weight))).alias("campaign_rate"),
-    ))
-
-    first_day, last_day = LAKE_START, stats["last_day"] or LAKE_END
-    q = qualified(spark, root).where(F.col("transaction_at").isNotNull())
-    tx_daily = q.groupBy("user_id", F.to_date("transaction_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("tx"),
-        F.sum(F.col("is_payment").cast("int")).alias("payments"),
-        F.lit(1).alias("active_days"),
-    )
-    ev = t.voucher_events.where(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
-    ev_daily = ev.groupBy("user_id", F.to_date("event_at").alias("day")).agg(
-        F.sum((F.col("status") == GIVEN).cast("int")).alias("grants"),
-        F.sum((F.col("status") == USED).cast("int")).alias("uses"),
+    settled = F.date_add("day", REDEMPTION_DAYS + 1).alias("day")
+    outcomes = grants.groupBy("campaign_id", settled).agg(F.sum("label").alias("redeemed"), F.count(F.lit(1)).alias("settled"))
+    everywhere = outcomes.groupBy(F.lit(0).alias("all"), "day").agg(F.sum("redeemed").alias("redeemed"), F.sum("settled").alias("settled"))
+    overall = totals_before(everywhere, grants.select(F.lit(0).alias("all"), "day"), "all", ["redeemed", "settled"])
+    overall = overall.select("day", F.try_divide("prior_redeemed", "prior_settled").alias("overall_rate"))
+    prior_weight = 50
+    rates = totals_before(outcomes, grants, "campaign_id", ["redeemed", "settled"]).join(overall, "day").select(
+        "campaign_id", "day",
+        ((F.col("prior_redeemed") + prior_weight * F.col("overall_rate")) / (F.col("prior_settled") + prior_weight)).alias("campaign_rate"),
     )
-    grant_users = grants.select("user_id").distinct()
-    tx_hist = history_before(tx_daily.join(grant_users, "user_id", "left_semi"),
-                             ["tx", "payments", "active_days"], first_day, last_day)
-    ev_hist = history_before(ev_daily.join(grant_users, "user_id", "left_semi"),
-                             ["grants", "uses"], first_day, last_day)
 
-    stored = t.activity_state.select(
-        "user_id",
-        F.col("first_pay_date").isNotNull().cast("double").alias("stored_payer"),
-        F.datediff(F.lit(LAKE_START), "last_active_date").cast("double").alias("stored_recency"),
-        F.coalesce(F.size("app_ids"), F.lit(0)).cast("double").alias("stored_apps"),
+    known_on = F.greatest(F.to_date("transaction_at"), F.col("run_date")).alias("day")
+    transactions = qualified(spark, root).groupBy("user_id", known_on).agg(
+        F.count(F.lit(1)).alias("tx"), F.count_if("is_payment").alias("payments"), F.lit(1).alias("active_days"),
     )
-    demo = t.demographic_state.select(
-        "user_id", F.col("age").cast("double").alias("age"), (F.col("gender") == "Male").cast("double").alias("is_male")
+    vouchers = t.voucher_events.groupBy("user_id", F.greatest(F.to_date("event_at"), F.col("run_date")).alias("day")).agg(
+        F.count_if(F.col("status") == GIVEN).alias("grants"), F.count_if(F.col("status") == USED).alias("uses"),
     )
+    stored = t.activity_state.select("user_id", "first_active_date", "first_pay_date")
+    people = t.demographic_state.select("user_id", "updated_at", F.col("age").alias("stored_age"), "gender")
+    dated = F.coalesce(F.col("updated_at") <= F.col("grant_at"), F.lit(True))
     joined = (
-        with_terms.join(rates, "campaign_id", "left")
-        .join(tx_hist.withColumnRenamed("day", "grant_day"), ["user_id", "grant_day"], "left")
-        .join(ev_hist.withColumnRenamed("day", "grant_day"), ["user_id", "grant_day"], "left")
+        with_terms.join(rates, ["campaign_id", "day"], "left")
+        .join(totals_before(transactions, grants, "user_id", ["tx", "payments", "active_days"]), ["user_id", "day"], "left")
+        .join(totals_before(vouchers, grants, "user_id", ["grants", "uses"]), ["user_id", "day"], "left")
         .join(stored, "user_id", "left")
-        .join(demo, "user_id", "left")
-    )
-    filled = {
-        "observed_days": 0.0, "log_observed_days": 0.0, "campaign_rate": base_rate, "is_fixed_deadline": 0.0, "lifetime_days": 0.0, "days_to_deadline": 0.0,
-        "valid_days": 0.0, "prior_tx": 0.0, "prior_payments": 0.0, "prior_active_days": 0.0,
-        "prior_grants": 0.0, "prior_uses": 0.0, "stored_payer": 0.0, "stored_recency": 365.0,
-        "stored_apps": 0.0, "age": 35.0, "is_male": 0.5,
-    }
-    return joined.select(
-        "voucher_code", "label", "train", "train_label",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(v)).alias(c) for c, v in filled.items()],
+        .join(people, "user_id", "left")
+        .withColumns({
+            "stored_payer": (F.col("first_pay_date") < F.col("day")).cast("double"),
+            "tenure_days": F.greatest(F.datediff("day", "first_active_date"), F.lit(0)),
+            "age": F.when(dated, F.col("stored_age")),
+            "is_male": F.when(dated, (F.col("gender") == "Male").cast("double")),
+        })
     )
+    usual = {"age": 35.0, "is_male": 0.5}
+    features = [F.coalesce(F.col(c).cast("double"), F.lit(usual.get(c, 0.0))).alias(c) for c in VOUCHER_FEATURES]
+    return joined.select("voucher_code", "grant_at", "label", *features)
 
 
 def _written(spark: SparkSession, rows: DataFrame, purpose: str, release: list[DataFrame]) -> DataFrame:
@@ -230,14 +152,16 @@ def _classifier(features: list[str], label: str = "label") -> Pipeline:
 
 def voucher_redemption_propensity(spark: SparkSession, root: str,
                                   cutoff: dt.datetime = SCORING_CUTOFF) -> DataFrame:
-    """Score vouchers granted from ``cutoff`` on by how likely they are to be used.
+    """The chance that each voucher granted from ``cutoff`` on is used within three days.
 
-    Trained on vouchers granted before the cutoff and their outcomes.
+    Learned from vouchers whose three days had ended by the cutoff.
     """
-    grants = labelled_grants(Tables(prepare(spark), root).voucher_events, cutoff).persist()
-    features = voucher_features(spark, root, cutoff, grants=grants).persist()
-    model = _classifier(VOUCHER_FEATURES, "train_label").fit(features.where("train"))
-    scored = model.transform(features.where(~F.col("train")))
+    grants = voucher_grants(Tables(prepare(spark), root).voucher_events).persist()
+    features = voucher_features(spark, root, grants).persist()
+    settled = cutoff - dt.timedelta(days=REDEMPTION_DAYS)
+    at = lambda time: F.to_timestamp(F.lit(time.strftime("%Y-%m-%d %H:%M:%S")))
+    model = _classifier(VOUCHER_FEATURES).fit(features.where(F.col("grant_at") <= at(settled)))
+    scored = model.transform(features.where(F.col("grant_at") >= at(cutoff)))
     return _written(spark, scored.select("voucher_code", vector_to_array("probability")[1].alias("score")),
                     "voucher_scores", release=[features, grants])
 
@@ -250,17 +174,24 @@ SEGMENT_FEATURES = [
 ]
 
 
-def user_features(spark: SparkSession, root: str, as_of: dt.date = LAKE_END) -> DataFrame:
-    """Lifetime behaviour and demographics per user after the lake days."""
+def last_run_date(spark: SparkSession, root: str) -> dt.date:
+    """The newest run date of the transactions; today where there are none."""
+    return read_table(spark, root, "wallet_transactions").agg(F.max("run_date")).first()[0] or dt.date.today()
+
+
+def user_features(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Lifetime behaviour and demographics per user after the run dates up to ``as_of``, by default all."""
     t = Tables(prepare(spark), root)
-    act = activity_state_after(spark, root)
-    demo = demographic_state_after(spark, root)
-    lake = qualified(spark, root).groupBy("user_id").agg(
+    as_of = as_of or last_run_date(spark, root)
+    act = activity_state_after(spark, root, end=as_of)
+    demo = demographic_state_after(spark, root, end=as_of)
+    landed = F.col("run_date") <= F.lit(as_of)
+    lake = qualified(spark, root).where(landed).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.greatest(F.col("amount"), F.lit(0))).alias("amount"),
         F.countDistinct("run_date").alias("active_days"),
     )
-    updates = t.profile_updates.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    updates = t.profile_updates.where(landed & F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("profile_updates")
     )
     users = act.join(demo.select("user_id", "age", "gender"), "user_id", "full")
@@ -301,7 +232,7 @@ def kmeans_user_segments(spark: SparkSession, root: str, k: int = 6, seed: int =
     return _written(spark, out, "kmeans_segments", release=[features])
 
 
-def user_segments(spark: SparkSession, root: str, as_of: dt.date = LAKE_END) -> DataFrame:
+def user_segments(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """A marketing segment per user from demographics and lifetime activity.
 
     First matching rule: ``inactive`` (never active), ``new`` (first active
@@ -310,6 +241,7 @@ def user_segments(spark: SparkSession, root: str, as_of: dt.date = LAKE_END) ->
     active on 7 or more lake days), ``payer`` (has ever paid), else
     ``non_payer``.  Age band and gender ride along for targeting.
     """
+    as_of = as_of or last_run_date(spark, root)
     f = user_features(spark, root, as_of)
     days_since_pay = F.datediff(F.lit(as_of), "last_pay_date")
     segment = (
@@ -333,14 +265,13 @@ def user_segments(spark: SparkSession, root: str, as_of: dt.date = LAKE_END) ->
 
 # --- churn -------------------------------------------------------------------------
 
-CHURN_FEATURES = ["recency", "active_days_7", "active_days_28", "tx_28", "payments_28", "apps_28",
-                  "grants_28", "uses_28"]
+CHURN_FEATURES = ["recency", "active_days_7", "active_days", "tx", "payments", "apps", "grants", "uses"]
 
 
-def _churn_frame(user_days: DataFrame, vouchers: DataFrame, as_of: dt.date, horizon: int) -> DataFrame:
-    """Features of users active in the 28 days before ``as_of`` and whether they
+def _churn_frame(user_days: DataFrame, vouchers: DataFrame, as_of: dt.date, horizon: int, days: int) -> DataFrame:
+    """Features of users active in the ``days`` days before ``as_of`` and whether they
     had no activity in the ``horizon`` days from ``as_of``."""
-    start = as_of - dt.timedelta(days=28)
+    start = as_of - dt.timedelta(days=days)
     past = user_days.where((F.col("run_date") >= F.lit(start)) & (F.col("run_date") < F.lit(as_of)))
     future = user_days.where(
         (F.col("run_date") >= F.lit(as_of)) & (F.col("run_date") < F.lit(as_of + dt.timedelta(days=horizon)))
@@ -349,30 +280,31 @@ def _churn_frame(user_days: DataFrame, vouchers: DataFrame, as_of: dt.date, hori
         F.datediff(F.lit(as_of), F.max("run_date")).cast("double").alias("recency"),
         F.sum(F.when(F.col("run_date") >= F.lit(as_of - dt.timedelta(days=7)), 1).otherwise(0))
         .cast("double").alias("active_days_7"),
-        F.count(F.lit(1)).cast("double").alias("active_days_28"),
-        F.sum("tx").cast("double").alias("tx_28"),
-        F.sum("payments").cast("double").alias("payments_28"),
-        F.max("apps").cast("double").alias("apps_28"),
+        F.count(F.lit(1)).cast("double").alias("active_days"),
+        F.sum("tx").cast("double").alias("tx"),
+        F.sum("payments").cast("double").alias("payments"),
+        F.max("apps").cast("double").alias("apps"),
     )
     v = vouchers.where((F.col("run_date") >= F.lit(start)) & (F.col("run_date") < F.lit(as_of))).groupBy(
         "user_id"
-    ).agg(F.sum("grants").cast("double").alias("grants_28"), F.sum("uses").cast("double").alias("uses_28"))
+    ).agg(F.sum("grants").cast("double").alias("grants"), F.sum("uses").cast("double").alias("uses"))
     return (
         feats.join(v, "user_id", "left")
         .join(future, "user_id", "left")
-        .fillna(0.0, subset=["grants_28", "uses_28"])
+        .fillna(0.0, subset=["grants", "uses"])
         .withColumn("label", F.when(F.col("_active_after").isNull(), 1.0).otherwise(0.0))
         .drop("_active_after")
     )
 
 
 def churn_propensity(spark: SparkSession, root: str, horizon: int = 7, as_of: dt.date | None = None) -> DataFrame:
-    """Churn score for users active in the four weeks before ``as_of``.
+    """Churn score for users active shortly before ``as_of``.
 
     ``as_of`` defaults to the day after the last lake day.  A model learns,
-    from users active in the four weeks before ``as_of - horizon``, who had
-    no activity in the ``horizon`` days that followed; it then scores users as
-    of ``as_of``.  Higher score: more likely to stop.
+    from users active before ``as_of - horizon``, who had no activity in the
+    ``horizon`` days that followed; it then scores users as of ``as_of``.  Both
+    look back equally far: four weeks, or as far as the lake goes back from the
+    earlier moment.  Higher score: more likely to stop.
     """
     t = Tables(prepare(spark), root)
     q = qualified(spark, root)
@@ -385,15 +317,17 @@ def churn_propensity(spark: SparkSession, root: str, horizon: int = 7, as_of: dt
         F.sum((F.col("status") == GIVEN).cast("int")).alias("grants"),
         F.sum((F.col("status") == USED).cast("int")).alias("uses"),
     )
-    if as_of is None:
-        as_of = (q.agg(F.max("run_date")).first()[0] or LAKE_END) + dt.timedelta(days=1)
-    train = _churn_frame(user_days, vouchers, as_of - dt.timedelta(days=horizon), horizon)
-    current = _churn_frame(user_days, vouchers, as_of, horizon)
+    as_of = as_of or last_run_date(spark, root) + dt.timedelta(days=1)
+    learned_at = as_of - dt.timedelta(days=horizon)
+    first = t.wallet_transactions.agg(F.min("run_date")).first()[0] or learned_at
+    days = min(28, max(1, (learned_at - first).days))
+    train = _churn_frame(user_days, vouchers, learned_at, horizon, days)
+    current = _churn_frame(user_days, vouchers, as_of, horizon, days)
     train = train.persist()
     model = _classifier(CHURN_FEATURES).fit(train)
     return _written(spark, model.transform(current).select(
         "user_id",
         vector_to_array("probability")[1].alias("churn_score"),
         F.col("recency").cast("int").alias("days_since_active"),
-        F.col("active_days_28").cast("int").alias("active_days_28"),
+        F.col("active_days").cast("int").alias("active_days"),
     ), "churn_scores", release=[train])

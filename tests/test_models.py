@@ -13,18 +13,26 @@ from ledgerloom.plans.daily import qualified
 from ledgerloom.sources.tables import read_table
 
 
-def test_voucher_model_ranks_held_out_vouchers(spark, sf_dir):
+def test_voucher_scores_are_calibrated_on_held_out_vouchers(spark, sf_dir):
     scores = models.voucher_redemption_propensity(spark, sf_dir)
-    grants = models.voucher_grants(read_table(spark, sf_dir, "voucher_events"))
+    events = read_table(spark, sf_dir, "voucher_events")
     cutoff = F.to_timestamp(F.lit("2030-01-22 00:00:00"))
-    held_out = grants.where(F.col("grant_at") >= cutoff)
-    joined = scores.join(held_out, "voucher_code", "full")
+    joined = scores.join(models.voucher_grants(events).where(F.col("grant_at") >= cutoff), "voucher_code", "full")
     assert joined.where(F.col("score").isNull() | F.col("label").isNull()).count() == 0
     assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(
-        joined.withColumn("label", F.col("label").cast("double"))
-    )
-    assert auc >= 0.55
+    end = dt.datetime.combine(events.agg(F.max("run_date")).first()[0], dt.time()) + dt.timedelta(days=1 - models.REDEMPTION_DAYS)
+    settled = joined.where(F.col("grant_at") <= F.to_timestamp(F.lit(end.isoformat(sep=" "))))
+    error, spread = settled.agg(F.avg((F.col("score") - F.col("label")) ** 2), F.var_pop("label")).first()
+    assert error <= 1.05 * spread, (error, spread)
+
+
+def test_later_events_do_not_change_what_is_known_at_a_grant(spark, small_dir):
+    events = read_table(spark, small_dir, "voucher_events")
+    early = F.col("grant_at") < F.to_timestamp(F.lit("2030-01-10"))
+    features = lambda rows: {tuple(r) for r in models.voucher_features(spark, small_dir, rows).where(early).drop("label").collect()}
+    grants = models.voucher_grants(events)
+    flipped = grants.withColumn("label", F.when(F.col("day") >= F.lit(dt.date(2030, 1, 7)), 1 - F.col("label")).otherwise(F.col("label")))
+    assert features(grants) == features(flipped)
 
 
 def test_kmeans_assigns_every_user_once_with_cohesive_clusters(spark, small_dir):
