@@ -1,6 +1,6 @@
 """Approximate dashboards: sketch-based distinct counts and quantiles.
 
-HyperLogLog++ and Greenwald-Khanna sketches are mergeable, so Spark builds
+HyperLogLog and Greenwald-Khanna sketches are mergeable, so Spark builds
 them map-side and ships only fixed-size sketches through the shuffle,
 whatever the data volume or the skew of any key.
 """
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from .daily import qualified
 
-# Relative standard deviations of the distinct-count sketches; each is well
-# inside the error its dashboard tolerates (5% per app, 2% per day).
-APP_USERS_RSD = 0.01
-DAILY_USERS_RSD = 0.005
+# A distinct-count sketch has 2 ** SKETCH_BITS buckets, for an error of about 0.3%.
+SKETCH_BITS = 16
 # Quantile sketch accuracy: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
@@ -25,14 +23,14 @@ def approx_distinct_users_per_app(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users per app over the whole lake (repeats do not inflate it)."""
     q = qualified(spark, root).where(F.col("app_id").isNotNull())
     return q.groupBy("app_id").agg(
-        F.approx_count_distinct("user_id", APP_USERS_RSD).cast("double").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("approx_users")
     )
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct active users per run date."""
     return qualified(spark, root).groupBy("run_date").agg(
-        F.approx_count_distinct("user_id", DAILY_USERS_RSD).cast("double").alias("approx_active_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("approx_active_users")
     )
 
 

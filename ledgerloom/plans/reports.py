@@ -78,13 +78,11 @@ def new_users_per_day(spark: SparkSession, root: str) -> DataFrame:
         F.min("run_date").alias("fa"), F.min(F.when(F.col("is_payment"), F.col("run_date"))).alias("fp")
     )
     stored = t.activity_state.select("user_id", "first_active_date", "first_pay_date")
-    life = lake.join(stored, "user_id", "full").select(
-        F.least("fa", "first_active_date").alias("fa"), F.least("fp", "first_pay_date").alias("fp")
-    )
-    firsts = life.select(F.col("fa").alias("run_date"), F.lit(1).alias("u"), F.lit(0).alias("p")).unionByName(
-        life.select(F.col("fp").alias("run_date"), F.lit(0).alias("u"), F.lit(1).alias("p"))
-    ).where(F.col("run_date").isNotNull())
-    counts = firsts.groupBy("run_date").agg(F.sum("u").alias("new_users"), F.sum("p").alias("new_payers"))
+    firsts = lake.join(stored, "user_id", "full").select(F.explode(F.array(
+        F.struct(F.least("fa", "first_active_date").alias("run_date"), F.lit(1).alias("u"), F.lit(0).alias("p")),
+        F.struct(F.least("fp", "first_pay_date").alias("run_date"), F.lit(0).alias("u"), F.lit(1).alias("p")),
+    )).alias("f")).where(F.col("f.run_date").isNotNull())
+    counts = firsts.groupBy("f.run_date").agg(F.sum("f.u").alias("new_users"), F.sum("f.p").alias("new_payers"))
     days = q.select("run_date").distinct()
     return days.join(counts, "run_date", "left").select(
         "run_date",
@@ -142,26 +140,22 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly retention of users first seen in the lake, by week of first activity."""
     t = Tables(prepare(spark), root)
     q = qualified(spark, root)
-    all_weeks = q.select("user_id", _week("run_date").alias("wk")).distinct()
-    user_weeks = all_weeks.join(t.activity_state.select("user_id"), "user_id", "left_anti")
-    cohorts = user_weeks.groupBy("user_id").agg(F.min("wk").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    lake_weeks = t.wallet_transactions.select(_week("run_date").alias("wk")).distinct()
-    last_week = lake_weeks.agg(F.max("wk")).first()[0]
-    grid = sizes.select(
-        "cohort_week", "cohort_size",
-        F.explode(F.sequence(F.col("cohort_week"), F.greatest(F.col("cohort_week"), F.lit(last_week)))).alias("wk"),
-    ).join(lake_weeks, "wk")
-    active = (
-        user_weeks.join(cohorts, "user_id")
-        .groupBy("cohort_week", "wk")
-        .agg(F.count(F.lit(1)).alias("active_users"))
+    weeks_of = q.groupBy("user_id").agg(F.array_sort(F.collect_set(_week("run_date"))).alias("weeks"))
+    new = weeks_of.join(t.activity_state.select("user_id"), "user_id", "left_anti")
+    # A cohort's size is the number of users active in its first week.
+    active = new.select(F.col("weeks")[0].alias("cohort_week"), F.explode("weeks").alias("wk")).groupBy("cohort_week", "wk").agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    found = t.wallet_transactions.select(_week("run_date").alias("wk")).distinct().agg(F.array_sort(F.collect_set("wk")).alias("weeks"))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.max(F.when(F.col("wk") == F.col("cohort_week"), F.col("active_users"))).alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.struct("wk", "active_users"))).alias("active"),
     )
-    return grid.join(active, ["cohort_week", "wk"], "left").select(
+    return cohorts.withColumn("wk", F.explode(found.scalar())).where(F.col("wk") >= F.col("cohort_week")).select(
         "cohort_week",
         (F.col("wk") - F.col("cohort_week")).alias("week_offset"),
-        F.col("cohort_size").cast("bigint"),
-        F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
+        "cohort_size",
+        F.coalesce(F.try_element_at("active", "wk"), F.lit(0)).cast("bigint").alias("active_users"),
     )
 
 
