@@ -163,8 +163,6 @@ def repeated_in(shards: DataFrame, length: int) -> DataFrame:
     is a shard of its own; in one with two, each side is searched in the other.
     """
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        # Copies of one text bring the same stretch.
-        rows = rows.drop_duplicates("stretch")
         sides = [rows[rows["side"] == side] for side in (0, 1)]
         if len(sides[1]):
             strings = [list(side["bytes"]) for side in sides]
@@ -201,22 +199,25 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
     """
     spark = docs.sparkSession
     given = docs.withColumn("text_id", F.xxhash64("text"))
-    runs = repeated_anchors(given, length, anchor).groupBy("text_id").agg(F.collect_set("span").alias("spans"))
     folder = workspace(spark, "repeats")
-    given.select("text_id", "text").join(runs, "text_id").write.parquet(f"{folder}/texts")
+    # Each text is searched once, however many documents share it; copies of a whole text go whole.
+    once = given.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("documents"))
+    once.filter(F.octet_length("text") >= length).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    stretches(texts, length, anchor).write.parquet(f"{folder}/runs")
+    runs = repeated_anchors(texts, length, anchor).groupBy("text_id").agg(F.collect_set("span").alias("spans"))
+    stretches(texts.join(runs, "text_id"), length, anchor).write.parquet(f"{folder}/runs")
     pieces = spark.read.parquet(f"{folder}/runs")
 
     # Where all stretches of an anchor are equal, each is a copy; only differing ones need their bytes compared.
     kinds = pieces.groupBy("anchor").agg((F.min("stretch") != F.max("stretch")).alias("differ"))
     known = pieces.join(kinds, "anchor")
-    once = known.filter("differ").groupBy("stretch").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run"), F.count("*").alias("copies"))
-    with_bytes(texts, once.select("stretch", "copies", "run.*"), length).write.parquet(f"{folder}/stretches")
+    distinct = known.filter("differ").groupBy("stretch").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run"), F.count("*").alias("copies"))
+    with_bytes(texts, distinct.select("stretch", "copies", "run.*"), length).write.parquet(f"{folder}/stretches")
     found = repeated_in(shards_of(spark.read.parquet(f"{folder}/stretches")), length)
     copied = known.filter("not differ").select("text_id", "first", "last", F.lit(None).cast("binary").alias("starts")).distinct()
     places = pieces.select("text_id", "first", "last", "stretch").distinct().join(found, "stretch")
-    places = places.select("text_id", "first", "last", "starts").union(copied)
+    whole = texts.filter("documents > 1").select("text_id", F.lit(0).cast("long"), (F.octet_length("text") - length).cast("long"), F.lit(None).cast("binary"))
+    places = places.select("text_id", "first", "last", "starts").union(copied).union(whole)
     marks = places.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "starts")).alias("marks"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
