@@ -26,7 +26,7 @@ def suffix_array(data: np.ndarray, n: int) -> np.ndarray:
     words = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         words = (words << np.uint64(8)) | data[i : n + i]
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     words = words[order]
     first = np.append(True, words[1:] != words[:-1])
     starts = np.flatnonzero(first)
@@ -39,7 +39,7 @@ def suffix_array(data: np.ndarray, n: int) -> np.ndarray:
             return order
         own = order[tied]
         ahead, group = rank[np.minimum(own + width, n)], rank[own]
-        again = np.lexsort((ahead, group))
+        again = np.argsort(group * (n + 2) + ahead)
         order[tied], ahead, group = own[again], ahead[again], group[again]
         new = np.append(True, (group[1:] != group[:-1]) | (ahead[1:] != ahead[:-1]))
         first[tied] = new
