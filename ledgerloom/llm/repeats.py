@@ -209,8 +209,9 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
     pieces = spark.read.parquet(f"{folder}/runs")
 
     # Where all stretches of an anchor are equal, each is a copy; only differing ones need their bytes compared.
-    kinds = pieces.groupBy("anchor").agg((F.min("stretch") != F.max("stretch")).alias("differ"))
-    known = pieces.join(kinds, "anchor")
+    # Written first, so that the join may split the rows of a very common anchor.
+    pieces.groupBy("anchor").agg((F.min("stretch") != F.max("stretch")).alias("differ")).write.parquet(f"{folder}/kinds")
+    known = pieces.join(spark.read.parquet(f"{folder}/kinds"), "anchor")
     distinct = known.filter("differ").groupBy("stretch").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run"), F.count("*").alias("copies"))
     with_bytes(texts, distinct.select("stretch", "copies", "run.*"), length).write.parquet(f"{folder}/stretches")
     found = repeated_in(shards_of(spark.read.parquet(f"{folder}/stretches")), length)
