@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m ledgerloom run-day   --root R --lake L --state S --date 2030-01-30
+    python -m ledgerloom run-folders --root R --landing F --codes C --lake L --state S
     python -m ledgerloom backfill  --root R --table activity --start 2030-01-01 --end 2030-01-28
     python -m ledgerloom validate  --root R --quarantine Q
     python -m ledgerloom compact   --root R --state S
@@ -30,6 +31,13 @@ def main(argv: list[str] | None = None) -> None:
     day.add_argument("--date", required=True, help="run date, yyyy-MM-dd")
     day.add_argument("--compact-after", type=int, default=30)
 
+    files = sub.add_parser("run-folders", help="run every date whose feed folder has not been merged yet")
+    files.add_argument("--root", required=True, help="folder holding the lake and starting state tables")
+    files.add_argument("--landing", required=True, help="folder of <feed>/<date>/ text files")
+    files.add_argument("--codes", required=True, help="folder of the code tables as text files")
+    files.add_argument("--lake", required=True)
+    files.add_argument("--state", required=True)
+
     fill = sub.add_parser("backfill", help="state after every day of a range, written as a table")
     fill.add_argument("--root", required=True)
     fill.add_argument("--table", required=True, choices=["demographic", "activity", "promotion"])
@@ -49,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run-day":
         out = landing.run_day(spark, args.root, args.date, lake_root=args.lake, state_root=args.state,
                               compact_after=args.compact_after)
+    elif args.command == "run-folders":
+        out = landing.run_feed_folders(spark, args.root, args.landing, args.codes, args.lake, args.state)
     elif args.command == "backfill":
         out = getattr(backfill, f"{args.table}_backfill")(spark, args.root, args.start, args.end)
         out = out.groupBy().count()

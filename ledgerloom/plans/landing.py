@@ -8,12 +8,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity
-from ..schemas import ACTIVITY_COLUMNS, FEEDS
+from ..operators.state import StateTable
+from ..schemas import ACTIVITY_COLUMNS, CODES, FEEDS
 from ..session import prepare, workspace
 from ..sources import lake
-from ..sources.landing import LINE_KEY, classify_lines, feed_day_lines, parse_feed_lines
+from ..sources.landing import (
+    LINE_KEY, classify_lines, feed_day_lines, parse_feed_lines, read_code_file, read_feed_files, waiting_dates,
+)
 from ..sources.tables import Tables
-from . import daily
+from . import backfill, daily
 from .common import as_date
 
 DEFAULT_USERS_DAY = dt.date(2030, 1, 29)
@@ -144,26 +147,28 @@ def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, l
     for feed in ("users", "transactions", "promotions"):
         land_feed_day(spark, t.landing_lines, lake_root, feed, run_date)
 
-    stores = {
+    codes = {name: getattr(t, name) for name in CODES}
+    return merge_landed_day(spark, state_stores(spark, root, state_root), lake_root, run_date, codes, compact_after)
+
+
+def state_stores(spark: SparkSession, root: str, state_root: str) -> dict[str, StateTable]:
+    """The three state tables under ``state_root``, which start as the stored tables of ``root``."""
+    return {
         "demographic": daily.demographic_store(spark, root, f"{state_root}/demographic"),
         "activity": daily.activity_store(spark, root, f"{state_root}/activity"),
         "promotion": daily.promotion_store(spark, root, f"{state_root}/promotion"),
     }
+
+
+def merge_landed_day(spark: SparkSession, stores: dict[str, StateTable], lake_root: str, run_date: dt.date,
+                     codes: dict[str, DataFrame], compact_after: int) -> DataFrame:
+    """Merge a landed date into the state tables; per table, the keys written and the keys it then holds."""
+    users, transactions, events = (lake.read_day(spark, lake_root, feed, run_date) for feed in FEEDS)
+    qualifying = activity.qualifying_transactions(transactions, codes["transaction_types"])
     written = {
-        "demographic": daily.merge_demographic(
-            stores["demographic"], lake.read_day(spark, lake_root, "users", run_date), t.gender_codes, run_date
-        ),
-        "activity": daily.merge_activity(
-            stores["activity"],
-            activity.qualifying_transactions(
-                lake.read_day(spark, lake_root, "transactions", run_date), t.transaction_types
-            ),
-            run_date,
-        ),
-        "promotion": daily.merge_promotion(
-            stores["promotion"], lake.read_day(spark, lake_root, "promotions", run_date), t.campaign_terms,
-            run_date,
-        ),
+        "demographic": daily.merge_demographic(stores["demographic"], users, codes["gender_codes"], run_date),
+        "activity": daily.merge_activity(stores["activity"], qualifying, run_date),
+        "promotion": daily.merge_promotion(stores["promotion"], events, codes["campaign_terms"], run_date),
     }
     counts = [
         (name, spark.read.parquet(path).count(), stores[name].read().count())
@@ -174,6 +179,45 @@ def run_day(spark: SparkSession, root: str, run_date=DEFAULT_TRANSACTIONS_DAY, l
     return spark.createDataFrame(counts, "table_name string, changed_keys bigint, total_keys bigint")
 
 
+def run_feed_folders(spark: SparkSession, root: str, landing_root: str, codes_root: str, lake_root: str | None = None,
+                     state_root: str | None = None, compact_after: int = 30) -> DataFrame:
+    """Run every date that has a feed folder and is not done yet, in ascending order.
+
+    Feeds are text files in ``<landing_root>/<feed>/<yyyy-MM-dd>/`` and code
+    tables are ``<codes_root>/<name>.txt``.  State tables that do not exist yet
+    start as the stored tables of ``root`` after all its lake days.  A date is
+    done once its counts are written; one that failed half-way is run again,
+    which changes only what is still missing.  Returns the counts of all dates
+    done so far, per run date and table.
+    """
+    prepare(spark)
+    lake_root = lake_root or workspace(spark, "lake")
+    state_root = state_root or workspace(spark, "state")
+    stores = state_stores(spark, root, state_root)
+    after = {
+        "demographic": backfill.demographic_state_after,
+        "activity": backfill.activity_state_after,
+        "promotion": backfill.promotion_state_after,
+    }
+    for name, store in stores.items():
+        if not lake.folders(spark, f"{store.bases_path}/seq=*"):
+            store.write_base(after[name](spark, root))
+    codes = {name: read_code_file(spark, f"{codes_root}/{name}.txt", schema) for name, schema in CODES.items()}
+    runs = f"{state_root}/runs"
+    for run_date in waiting_dates(spark, landing_root):
+        done = f"{runs}/run_date={run_date}"
+        if lake.folders(spark, done):
+            continue
+        for feed in FEEDS:
+            lake.land_day(read_feed_files(spark, landing_root, feed, run_date), lake_root, feed, run_date)
+        merge_landed_day(spark, stores, lake_root, run_date, codes, compact_after).coalesce(1).write.mode("append").parquet(done)
+    schema = "table_name string, changed_keys bigint, total_keys bigint, run_date date"
+    finished = lake.folders(spark, f"{runs}/run_date=*")
+    if not finished:
+        return spark.createDataFrame([], schema).select("run_date", "table_name", "changed_keys", "total_keys")
+    counts = spark.read.schema(schema).option("basePath", runs).parquet(*finished)
+    return counts.select("run_date", "table_name", "changed_keys", "total_keys")
+
 
 def _run_day_sql(run_date: dt.date) -> str:
     """Reference SQL (DuckDB) for the daily run's per-table counts."""

@@ -55,6 +55,13 @@ FEEDS = {
 FEED_KEY = {"users": "user_id", "transactions": "transaction_id", "promotions": "voucher_code"}
 FEED_TIME = {"users": "updated_at", "transactions": "transaction_at", "promotions": "event_at"}
 
+# Code tables that the daily merges read, in file order.
+CODES = {
+    "transaction_types": _schema("transaction_type int, type_name string"),
+    "gender_codes": _schema("gender_code int, gender string"),
+    "campaign_terms": _schema("campaign_id int, campaign_type int, expires_at timestamp, lifetime_seconds int"),
+}
+
 # State tables; the first column is the key.
 DEMOGRAPHIC = _schema(
     "user_id bigint, age int, profile_level int, gender string, updated_at timestamp"

@@ -9,14 +9,15 @@ field becomes NULL and the row's other fields stay.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.parsing import blank_to_null, parse_field, strip_one_cr
 from ..schemas import FEED_KEY, FEEDS
+from .lake import folders
 
 LINE_KEY = ["feed", "run_date", "file_name", "line_no"]
 
@@ -103,15 +104,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return split.select(*LINE_KEY, verdict.alias("verdict"), n_fields.cast("int").alias("n_fields"), "line")
 
 
-def _text_reader(spark: SparkSession, columns: int, sep: str):
-    """A CSV reader that treats every field as raw text: no quoting, header skipped."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(columns)])
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line after each file's first one, whole: only a line feed ends a line and nothing is quoted."""
     return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
+        spark.read.schema("line string").option("header", True).option("enforceSchema", True).option("lineSep", "\n")
+        .option("sep", "\u0001").option("quote", "").option("escape", "\u0000").csv(path)
     )
 
 
@@ -119,24 +116,21 @@ def read_feed_files(spark: SparkSession, landing_root: str, feed: str, run_date:
                     strict: bool = False) -> DataFrame:
     """Typed rows of one feed-day's files in folder ``<landing_root>/<feed>/<yyyy-MM-dd>/``.
 
-    Fields bind by position and each file's first line (its header) is
-    skipped; missing fields are NULL and extra ones dropped; values are
-    parsed as strictly as landing lines.  A missing folder is an empty day,
-    or an error when ``strict``.
+    Each file's first line is its header and is skipped; the others are parsed
+    exactly as landing lines.  A missing folder is an empty day, or an error
+    when ``strict``.
     """
-    schema = FEEDS[feed][1]
     path = f"{landing_root.rstrip('/')}/{feed}/{run_date.isoformat()}"
-    try:
-        raw = _text_reader(spark, len(schema.fields), "\t").csv(path)
-        raw.schema  # resolves the path now, so a missing folder is caught here
-    except AnalysisException:
-        if strict:
-            raise
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("run_date", T.DateType())]))
-    return raw.select(
-        *[parse_field(F.col(f"_c{i}"), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(schema.fields)],
-        F.lit(run_date).alias("run_date"),
-    )
+    if not strict and not folders(spark, path, committed=False):
+        return spark.createDataFrame([], T.StructType([*FEEDS[feed][1].fields, T.StructField("run_date", T.DateType())]))
+    lines = _raw_lines(spark, path).select("line", F.lit(run_date).alias("run_date"), F.lit(2).alias("line_no"))
+    return parse_feed_lines(lines, feed)
+
+
+def waiting_dates(spark: SparkSession, landing_root: str) -> list[dt.date]:
+    """The dates that have a folder for any feed, in ascending order."""
+    found = {f.rpartition("/")[2] for feed in FEEDS for f in folders(spark, f"{landing_root.rstrip('/')}/{feed}/*-*-*", committed=False)}
+    return sorted(map(dt.date.fromisoformat, found))
 
 
 def read_code_file(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
@@ -144,7 +138,7 @@ def read_code_file(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
     Fields bind by position; the app-name table uses two spaces as separator.
     """
-    raw = _text_reader(spark, len(schema.fields), sep).csv(path)
-    return raw.select(
-        *[parse_field(F.col(f"_c{i}"), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(schema.fields)]
+    fields = F.split(_text(), re.escape(sep), -1)
+    return _raw_lines(spark, path).where(F.col("line") != "").select(
+        *[parse_field(_field(fields, i), f.dataType.simpleString()).alias(f.name) for i, f in enumerate(schema.fields)]
     )
