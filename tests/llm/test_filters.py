@@ -46,6 +46,20 @@ def test_lines_go_by_their_share_of_the_site(spark):
     assert out[200].text is None and out[202].text == ""
 
 
+def test_copies_of_a_text_keep_their_lines(spark):
+    body = [f"Paragraph {i} of the story that everybody copies." for i in range(20)]
+    notice = "All rights reserved by this site."
+    # Made-up pages: exact copies, copies with one changed line, long and short pages, and some with only the notice.
+    texts = ["\n".join(body)] * 30 + ["\n".join([f"Copied by reader {i}.", *body[1:], notice]) for i in range(30)]
+    texts += [f"Page {i} has a long enough text of its own to tell.\n{notice}" for i in range(30)]
+    texts += [f"Note {i}\n{notice}" for i in range(5)] + [notice] * 5
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    out = {r.doc_id: r.text for r in without_boilerplate(docs).collect()}
+    assert [out[i] for i in range(len(texts))] == [t if t == notice else t.replace("\n" + notice, "") for t in texts]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(list(out.items()), "doc_id long, text string"), "")
+    assert sum(body[5] in r.text for r in kept.collect()) == 1
+
+
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(6)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
