@@ -18,7 +18,10 @@ from ledgerloom.session import workspace
 from ledgerloom.sources.tables import read_table
 
 #: A line goes if more than this share of its site's distinct texts have it,
-BOILERPLATE_SHARE = 0.1
+#: one in twenty.  Sentences written for one page hardly ever recur in another,
+#: so this is far above chance, and low enough for notices that only one section
+#: or one kind of page carries.
+BOILERPLATE_SHARE = 0.05
 #: and at least this many texts, so that small sites keep their texts.
 LEAST_PAGES = 5
 
@@ -85,6 +88,6 @@ def without_boilerplate(docs: DataFrame, site: str = "source", share: float = BO
 
 
 def remove_site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that its source repeats on a tenth of its documents."""
+    """Every document without the lines that its source repeats on over a twentieth of its documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
     return without_boilerplate(docs).select("doc_id", "text", "n_removed")

@@ -60,6 +60,13 @@ def test_copies_of_a_text_keep_their_lines(spark):
     assert sum(body[5] in r.text for r in kept.collect()) == 1
 
 
+def test_a_notice_on_about_a_tenth_of_the_pages_goes_from_every_site(spark):
+    # Made-up sites that have the same notice on 8 to 13 of 100 pages.
+    rows = [(f"site {n}", f"Page {i} has its own text.\nA notice." if i < n else f"Page {i} has its own text.") for n in range(8, 14) for i in range(100)]
+    out = without_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    assert out.filter("text like '%notice%'").count() == 0 and out.filter("n_removed = 1").count() == sum(range(8, 14))
+
+
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(6)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
