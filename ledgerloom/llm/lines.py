@@ -22,8 +22,8 @@ from ledgerloom.sources.tables import read_table
 #: so this is far above chance, and low enough for notices that only one section
 #: or one kind of page carries.
 BOILERPLATE_SHARE = 0.05
-#: and at least this many texts, so that small sites keep their texts.
-LEAST_PAGES = 5
+#: and at least this many texts, as a line of a single text is no repetition.
+LEAST_PAGES = 2
 
 
 def line_key(line: Column) -> Column:

@@ -67,6 +67,13 @@ def test_a_notice_on_about_a_tenth_of_the_pages_goes_from_every_site(spark):
     assert out.filter("text like '%notice%'").count() == 0 and out.filter("n_removed = 1").count() == sum(range(8, 14))
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    # Made-up sites of 1, 2, 4 and 30 pages; the largest has the menu on 4 of them.
+    rows = [(f"site {n}", f"Page {i} has its own text." + "\nMenu" * (i < 4)) for n in (1, 2, 4, 30) for i in range(n)]
+    out = without_boilerplate(spark.createDataFrame(rows, "source string, text string")).filter("text like '%Menu%'").collect()
+    assert [r.source for r in out] == ["site 1"]
+
+
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(6)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
