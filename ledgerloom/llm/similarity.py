@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
@@ -213,9 +213,6 @@ def tree_links(blocks: DataFrame, words: int, percent: int) -> DataFrame:
         for _, own in rows.groupby("block", sort=False):
             own = own.drop_duplicates("node")
             sets = [shingle_set(text, words) for text in own["text"]]
-            # A repeated document number may have brought another text.
-            right = [fingerprint(s) == node for s, node in zip(sets, own["node"])]
-            own, sets = own[right], [s for s, keep in zip(sets, right) if keep]
             if len(sets) < 2:
                 continue
             first: dict[int, int] = {}
@@ -226,6 +223,11 @@ def tree_links(blocks: DataFrame, words: int, percent: int) -> DataFrame:
     return blocks.groupBy("task").applyInPandas(join, "a long, b long")
 
 
+def row_key() -> Column:
+    """A number for a row, as doc_id may be null or repeated with another text."""
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root) of every set that is linked to another one."""
     spark = docs.sparkSession
@@ -235,14 +237,18 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     sizes = stars.groupBy("hub").count().select("hub", blocks)
     part = F.pmod(F.xxhash64("node", "hub"), "blocks").alias("part")
     places = stars.join(sizes, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks", part)).alias("places"))
-    one = sets.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("doc_id"))
+    one = sets.groupBy(F.col("fingerprint").alias("node")).agg(F.min("row").alias("row"))
     chosen = places.join(one, "node").checkpoint()
+    nodes = chosen.count()
     # Up to a counted size, sending the chosen numbers to every task spares moving all texts.
-    if chosen.count() <= BROADCAST_ROWS:
+    if nodes <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     folder = workspace(spark, "similar")
-    docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "places", "text").write.parquet(folder)
-    found = spark.read.parquet(folder).select("node", "text", F.explode("places").alias("p")).select("node", "text", "p.*")
+    docs.select(row_key(), "text").join(chosen, "row").select("node", "places", "text").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    if found.count() > nodes:  # Some chosen rows are repeated.
+        found = found.dropDuplicates(["node"])
+    found = found.select("node", "text", F.explode("places").alias("p")).select("node", "text", "p.*")
     tasks = 1 + pairs.count() // SMALL_TASK
 
     # Every block of a large star is joined together with the star's first block.
@@ -285,7 +291,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return pd.DataFrame([(len(s), fingerprint(s)) for s in found], columns=["n_shingles", "fingerprint"])
 
     folder = workspace(docs.sparkSession, "shingles")
-    docs.select("doc_id", measured("text").alias("m")).select("doc_id", "m.*").write.parquet(folder)
+    docs.select("doc_id", row_key(), measured("text").alias("m")).select("doc_id", "row", "m.*").write.parquet(folder)
     sets = docs.sparkSession.read.parquet(folder)
     full = sets.filter("n_shingles > 0")
     roots = verified(docs, full, words, percent).toDF("fingerprint", "root")

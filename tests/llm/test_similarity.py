@@ -48,6 +48,20 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert sorted(map(tuple, got.collect())) == groups_of(rows, k, percent)
 
 
+def test_texts_with_missing_or_repeated_numbers_are_linked(spark):
+    def text(name, *edits):
+        return " ".join(f"{name}{'x' if i in edits else ''}{i}" for i in range(200))
+
+    # Made-up chain: the first and the last text are only similar to the one between them, which has no number.
+    rows = [(1, text("a")), (None, text("a", 20, 40, 60)), (None, text("a", 20, 40, 60)), (3, text("a", 20, 40, 60, 80, 100, 120))]
+    want = [(1, 1), (3, 1), (None, 1), (None, 1)]
+    for i in range(10, 50, 2):
+        rows += [(i, text(f"other{i}-")), (i, text(f"b{i}-")), (i, text(f"other{i}+")), (i + 1, text(f"b{i}-", 50))]
+        want += [(i, i)] * 3 + [(i + 1, i)]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_similar_sets_share_a_signature():
     rng = random.Random(9)
     for percent in (80, 85):
