@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,11 +108,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line after each file's first one, whole: only a line feed ends a line and nothing is quoted."""
-    return (
-        spark.read.schema("line string").option("header", True).option("enforceSchema", True).option("lineSep", "\n")
-        .option("sep", "\u0001").option("quote", "").option("escape", "\u0000").csv(path)
-    )
+    """Every line after each file's first one, whole: only a line feed ends a line.
+
+    A task reads a part of a file in order, so the first row of the part that
+    starts at byte 0 is the file's first line, also if it is blank.
+    """
+    def after_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = [-1, -1]
+        for batch in batches:
+            if len(batch):
+                parts = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+                new = (np.vstack([previous, parts[:-1]]) != parts).any(axis=1)
+                previous = parts[-1]
+                yield batch.select(["line"]).filter(pa.array(~new | (parts[:, 1] > 0)))
+
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), *place)
+    return lines.mapInArrow(after_first, "line string")
 
 
 def read_feed_files(spark: SparkSession, landing_root: str, feed: str, run_date: dt.date,
@@ -128,9 +143,17 @@ def read_feed_files(spark: SparkSession, landing_root: str, feed: str, run_date:
 
 
 def waiting_dates(spark: SparkSession, landing_root: str) -> list[dt.date]:
-    """The dates that have a folder for any feed, in ascending order."""
+    """The dates that have a folder for any feed, in ascending order; other folders are left alone."""
     found = {f.rpartition("/")[2] for feed in FEEDS for f in folders(spark, f"{landing_root.rstrip('/')}/{feed}/*-*-*", committed=False)}
-    return sorted(map(dt.date.fromisoformat, found))
+    return sorted(day for day in map(_as_date, found) if day)
+
+
+def _as_date(name: str) -> dt.date | None:
+    """The date that a folder is named for; other folders, such as unfinished uploads, have none."""
+    try:
+        return dt.date.fromisoformat(name) if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", name) else None
+    except ValueError:
+        return None
 
 
 def read_code_file(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:

@@ -5,16 +5,16 @@ that has arrived, then stop) and keeps a checkpoint, so a later run picks up
 only new files and a stopped run resumes without loss or double counting.
 
 A micro-batch is not a day: it may hold part of a day or several days.  The
-state jobs therefore use a batch only to find the affected run dates.  The
-batch's rows are appended to the lake under a fresh attempt folder (rows of
-an attempt count once the attempt is recorded as done, so a replayed batch
-never counts twice), and each affected day is then read back *in full* from
+state jobs therefore append a batch's rows to the lake under a fresh attempt
+folder (an attempt that was cut short never counts, so a replayed batch counts
+once), and each affected day is then read back *in full* from
 the lake and merged.  Activity
 merges are order-free and idempotent, so days are merged as they come.
 Demographic and voucher merges depend on order: days newer than everything
-merged so far are merged in ascending order; a late or partial day, or a
-replayed batch, instead refolds the state from the starting table over all
-landed days, which equals merging every day once in ascending order.  No
+merged so far are merged in ascending order.  After a late or partial day, or a
+replayed batch, only the keys in the batch are folded again, from their starting
+rows over all their landed days, which equals merging every day once in
+ascending order.  Other keys are neither folded nor written.  No
 watermark is used, so no late row is dropped.
 """
 
@@ -24,12 +24,12 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import activity, demographic, promotion
+from ..operators.keyed import lookup_by_keys
 from ..operators.state import StateTable
 from ..plans import daily
 from ..schemas import ACTIVITY_COLUMNS, DEMOGRAPHIC_COLUMNS, PROMOTION_COLUMNS
@@ -70,12 +70,12 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 
 
 class BatchLog:
-    """Append-only record of a stream's batches and the rows they brought.
+    """Progress of a stream, and the rows that its batches brought.
 
-    Each attempt at a batch writes its rows under a fresh ``attempt`` folder
-    and, once its work is finished, appends a ``done`` mark.  Readers see only
-    rows of finished attempts (plus the attempt running now), so an attempt
-    cut short leaves nothing that counts.  Nothing is overwritten or deleted.
+    Each attempt at a batch writes its rows under a fresh ``attempt`` folder,
+    between a ``started`` and a ``done`` mark.  A mark holds all that later ones
+    need, the few attempts that were cut short among it, so only the newest is
+    ever read, however many batches there were.  Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -84,41 +84,41 @@ class BatchLog:
         self.marks_root = f"{root}/marks"
         self.schema = schema
 
-    def _marks(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MARKS).parquet(self.marks_root)
-        except AnalysisException:
-            return None
+    def _newest(self) -> tuple[int, Row | None]:
+        """The newest mark and its number."""
+        seq = max((int(f.rpartition("=")[2]) for f in lake.folders(self.spark, f"{self.marks_root}/seq=*")), default=0)
+        return seq, self.spark.read.schema(_MARK).parquet(f"{self.marks_root}/seq={seq}").first() if seq else None
 
     def mark(self, epoch: int, attempt: str, stage: str, last_day: dt.date | None = None) -> None:
-        row = self.spark.createDataFrame([(epoch, attempt, stage, last_day)], _MARKS)
-        row.write.mode("append").parquet(self.marks_root)
-
-    def _stage(self, epoch: int, stage: str) -> bool:
-        marks = self._marks()
-        if marks is None:
-            return False
-        return marks.where((F.col("epoch") == epoch) & (F.col("stage") == stage)).limit(1).count() > 0
+        seq, newest = self._newest()
+        void = self._void(newest, attempt)
+        if last_day is None and newest is not None:
+            last_day = newest.last_day
+        row = self.spark.createDataFrame([(epoch, attempt, stage, last_day, void)], _MARK)
+        row.coalesce(1).write.parquet(f"{self.marks_root}/seq={lake.next_sequence([seq])}")
+
+    @staticmethod
+    def _void(newest: Row | None, running: str) -> list[str]:
+        """Attempts that ended early: those known before, and the last one if it was never done."""
+        if newest is None:
+            return []
+        return newest.void + ([newest.attempt] if newest.stage == "started" and newest.attempt != running else [])
 
     def finished(self, epoch: int) -> bool:
-        return self._stage(epoch, "done")
+        """Whether the batch is done; batches run in order, so earlier ones are too."""
+        _, newest = self._newest()
+        return newest is not None and (newest.epoch > epoch or newest.epoch == epoch and newest.stage == "done")
 
     def started(self, epoch: int) -> bool:
-        return self._stage(epoch, "started")
+        _, newest = self._newest()
+        return newest is not None and newest.epoch >= epoch
 
     def last_day(self) -> dt.date | None:
-        marks = self._marks()
-        if marks is None:
-            return None
-        return marks.where(F.col("stage") == "done").agg(F.max("last_day")).first()[0]
-
-    def _done_attempts(self) -> list[str]:
-        marks = self._marks()
-        if marks is None:
-            return []
-        return [r[0] for r in marks.where(F.col("stage") == "done").select("attempt").distinct().collect()]
+        _, newest = self._newest()
+        return None if newest is None else newest.last_day
 
-    def append_rows(self, rows: DataFrame, epoch: int, attempt: str) -> None:
+    def append_rows(self, rows: DataFrame, epoch: int, attempt: str) -> list[dt.date]:
+        """Write an attempt's rows; returns their run dates in ascending order."""
         (
             rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
             .withColumn("attempt", F.lit(attempt))
@@ -126,16 +126,19 @@ class BatchLog:
             .partitionBy("run_date", "epoch", "attempt")
             .parquet(self.rows_root)
         )
+        written = lake.folders(self.spark, f"{self.rows_root}/run_date=*/epoch={epoch}/attempt={attempt}", committed=False)
+        return sorted(dt.date.fromisoformat(f.rpartition("/run_date=")[2][:10]) for f in written)
 
-    def rows(self, running: str) -> DataFrame:
-        """Rows of every finished attempt and of the ``running`` one."""
+    def rows(self, running: str, days: list[dt.date] | None = None, alone: bool = False) -> DataFrame:
+        """Rows of the ``running`` attempt and, unless it is read ``alone``, of every finished one; of the given days or all."""
         schema = T.StructType([*[f for f in self.schema.fields if f.name != "run_date"],
                                T.StructField("run_date", T.DateType()), T.StructField("epoch", T.LongType()),
                                T.StructField("attempt", T.StringType())])
-        attempts = self._done_attempts() + [running]
+        paths = [self.rows_root] if days is None else [f"{self.rows_root}/run_date={day}" for day in days]
+        counts = F.col("attempt") == running if alone else ~F.col("attempt").isin(self._void(self._newest()[1], running))
         return (
-            self.spark.read.schema(schema).option("basePath", self.rows_root).parquet(self.rows_root)
-            .where(F.col("attempt").isin(attempts))
+            self.spark.read.schema(schema).option("basePath", self.rows_root).parquet(*paths)
+            .where(counts)
             .drop("epoch", "attempt")
         )
 
@@ -144,9 +147,10 @@ class BatchLog:
 # sets wait since their last base.
 COMPACT_AFTER = 30
 
-_MARKS = T.StructType([
+_MARK = T.StructType([
     T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("stage", T.StringType()), T.StructField("last_day", T.DateType()),
+    T.StructField("void", T.ArrayType(T.StringType())),
 ])
 
 
@@ -155,9 +159,10 @@ class FeedCatchUp:
 
     ``fold(state, landed)`` applies every day of ``landed`` to ``state`` in
     ascending order (a closed form, one pass).  New days are folded onto the
-    stored rows of their keys; a late, partial or replayed day triggers a
-    refold of the starting table over every landed day, unless the merge is
+    stored rows of their keys.  After a late, partial or replayed day, the keys
+    in the batch are folded from their starting rows over all their landed days, unless the merge is
     order-free (``order_free``), in which case re-applying a day is harmless.
+    Only rows that differ from the stored ones are written.
     """
 
     def __init__(self, spark: SparkSession, work: str, feed: str, store: StateTable, key: str,
@@ -175,38 +180,29 @@ class FeedCatchUp:
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.log.finished(epoch):
             return
-        batch = batch.persist()
-        try:
-            self._merge(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, epoch: int) -> None:
-        days = sorted(r[0] for r in batch.select("run_date").distinct().collect())
-        if not days:
-            return
+        replay, last = self.log.started(epoch), self.log.last_day()
         attempt = uuid.uuid4().hex
-        replay = self.log.started(epoch)
-        last = self.log.last_day()
         self.log.mark(epoch, attempt, "started")
-        self.log.append_rows(batch, epoch, attempt)
-        landed = self.log.rows(attempt)
-        in_order = not replay and (last is None or days[0] > last)
-        if self.order_free or in_order:
-            affected = landed.where(F.col("run_date").isin(days)).persist()
-            keys = affected.select(self.key).where(F.col(self.key).isNotNull())
-            current = self.store.read().join(keys, self.key, "left_semi").persist()
-            try:
-                folded = self.fold(current, affected)
-                self.store.write_changes(_differing(folded, current, self.key))
-            finally:
-                current.unpersist()
-                affected.unpersist()
-        else:
-            self.store.write_changes(self.fold(self.start, landed))
+        days = self.log.append_rows(batch, epoch, attempt)
+        if days:
+            self._merge(attempt, days, in_order=not replay and (last is None or days[0] > last))
+        self.log.mark(epoch, attempt, "done", max([d for d in (*days, last) if d is not None], default=None))
+
+    def _merge(self, attempt: str, days: list[dt.date], in_order: bool) -> None:
+        arrived = self.log.rows(attempt, days, alone=True)
+        keys = arrived.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        current = lookup_by_keys(self.store.read(), keys, self.key).persist()
+        try:
+            if in_order:
+                folded = self.fold(current, arrived)
+            elif self.order_free:
+                folded = self.fold(current, lookup_by_keys(self.log.rows(attempt, days), keys, self.key))
+            else:
+                folded = self.fold(lookup_by_keys(self.start, keys, self.key), lookup_by_keys(self.log.rows(attempt), keys, self.key))
+            self.store.write_changes(_differing(folded, current, self.key))
+        finally:
+            current.unpersist()
         self.store.compact_if_needed(COMPACT_AFTER)
-        newest = max(days) if last is None else max(max(days), last)
-        self.log.mark(epoch, attempt, "done", newest)
 
 
 def _differing(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
@@ -320,6 +316,7 @@ def transaction_deliveries_stream(spark: SparkSession, root: str, max_files: int
 
     def handle(updated: DataFrame, epoch: int) -> None:
         store.write_changes(updated)
+        store.compact_if_needed(COMPACT_AFTER)
 
     run_until_caught_up(totals, handle, f"{work}/checkpoint", output_mode="update")
     if store.empty():
@@ -355,6 +352,7 @@ def stream_daily_active_users(spark: SparkSession, root: str, max_files: int | N
 
     def handle(updated: DataFrame, epoch: int) -> None:
         store.write_changes(updated)
+        store.compact_if_needed(COMPACT_AFTER)
 
     run_until_caught_up(user_days, handle, f"{work}/checkpoint", output_mode="update")
     if store.empty():
@@ -381,21 +379,13 @@ def catch_up_transactions_stream(spark: SparkSession, root: str, max_files: int
     def handle(batch: DataFrame, epoch: int) -> None:
         if log.finished(epoch):
             return
-        lines = batch.where(F.col("feed") == "transactions").persist()
-        try:
-            days = sorted(r[0] for r in lines.select("run_date").distinct().collect())
-            if not days:
-                return
-            attempt = uuid.uuid4().hex
-            log.mark(epoch, attempt, "started")
-            log.append_rows(lines, epoch, attempt)
-        finally:
-            lines.unpersist()
-        raw = log.rows(attempt)
-        for day in days:
+        attempt = uuid.uuid4().hex
+        log.mark(epoch, attempt, "started")
+        for day in log.append_rows(batch.where(F.col("feed") == "transactions"), epoch, attempt):
+            raw = log.rows(attempt, [day])
             rows = parse_feed_lines(feed_day_lines(raw, "transactions", day), "transactions")
             lake.land_day(rows, lake_root, "transactions", day)
-        log.mark(epoch, attempt, "done", max(days))
+        log.mark(epoch, attempt, "done")
 
     run_until_caught_up(stream_table(spark, root, "landing_lines", max_files), handle, f"{work}/checkpoint")
     return lake.read_feed(spark, lake_root, "transactions")

@@ -12,8 +12,8 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators import keyed
 from ledgerloom.operators.state import StateTable, empty_state
-from ledgerloom.schemas import DEMOGRAPHIC
-from ledgerloom.sources.landing import parse_feed_lines, read_code_file, read_feed_files
+from ledgerloom.schemas import CODES, DEMOGRAPHIC
+from ledgerloom.sources.landing import parse_feed_lines, read_code_file, read_feed_files, waiting_dates
 
 # Made-up feed file: a header with other names, a bad integer, a bad time,
 # a short line, a long line with an extra field, a blank line and a CRLF line.
@@ -46,6 +46,36 @@ def test_feed_files_parse_like_landing_lines(spark):
     assert len(got) == 5
 
 
+def test_only_the_first_line_of_each_file_is_a_header(spark):
+    root, day = tempfile.mkdtemp(prefix="landing-files-"), dt.date(2030, 1, 29)
+    row = "{}\tAB-{}\tGIVEN\t1000\t2030-01-29 09:15:00.250\n"
+    # Made-up files: a blank header, a control character in a code, only a header, nothing at all, and many lines.
+    texts = ["\n" + row.format(1, 1) + row.format(2, "x\x01y\"z"), "h\n" + row.format(3, 3), "h\n", "", "\n\n" + row.format(4, 4)]
+    texts.append("h\n" + "".join(row.format(i, i) for i in range(10, 20010)))
+    for i, text in enumerate(texts):
+        _write(f"{root}/promotions/{day}", f"file-{i}.tsv", text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = {r.user_id: r.voucher_code for r in read_feed_files(spark, root, "promotions", day).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {1: "AB-1", 2: "AB-x\x01y\"z", 3: "AB-3", 4: "AB-4"} | {i: f"AB-{i}" for i in range(10, 20010)}
+
+
+def test_code_file_with_a_blank_first_line(spark):
+    root = tempfile.mkdtemp(prefix="codes-")
+    _write(root, "genders.txt", "\n1\tMale\n2\tFe\x01male\n")
+    schema = CODES["gender_codes"]
+    assert sorted(map(tuple, read_code_file(spark, f"{root}/genders.txt", schema).collect())) == [(1, "Male"), (2, "Fe\x01male")]
+
+
+def test_folders_that_are_no_dates_are_left_alone(spark):
+    root = tempfile.mkdtemp(prefix="landing-files-")
+    for name in ("2030-01-30", "2030-01-30-tmp", "2030-02-31", "2030-01-29"):
+        _write(f"{root}/users/{name}", "f", "h\n")
+    assert waiting_dates(spark, root) == [dt.date(2030, 1, 29), dt.date(2030, 1, 30)]
+
+
 def test_missing_feed_folder(spark):
     root = tempfile.mkdtemp(prefix="landing-files-")
     assert read_feed_files(spark, root, "transactions", dt.date(2030, 1, 1)).count() == 0

@@ -112,6 +112,47 @@ def test_batch_log_counts_only_finished_attempts(spark, small_dir):
     assert log.last_day() == rows.agg(F.max("run_date")).first()[0]
 
 
+def test_a_late_row_touches_only_its_own_key(spark, small_dir, monkeypatch):
+    """A late row for one user refolds that user alone and writes one row at most."""
+    root, rows = _split_copy(spark, small_dir, "profile_updates", 1)
+    table, work = f"{root}/profile_updates.parquet", tempfile.mkdtemp(prefix="catch-up-")
+    late = rows.where("run_date = date'2030-01-03' and gender_code = 1 and user_id is not null").drop("_part").limit(1)
+    late = late.withColumn("updated_at", F.lit("2030-03-01").cast("timestamp")).withColumn("profile_level", F.lit(3)).persist()
+    rows.drop("_part").coalesce(1).write.mode("append").parquet(table)
+    catch_up.catch_up_demographic_stream(spark, root, work=work)
+    late.coalesce(1).write.mode("append").parquet(table)
+    folded, written = [], []
+    fold, write = catch_up.demographic.fold_days, catch_up.StateTable.write_changes
+    monkeypatch.setattr(catch_up.demographic, "fold_days", lambda state, days: folded.append((state.count(), days)) or fold(state, days))
+    monkeypatch.setattr(catch_up.StateTable, "write_changes", lambda self, changed: written.append(write(self, changed)))
+    got = catch_up.catch_up_demographic_stream(spark, root, work=work)
+    assert len(folded) == len(written) == 1 and folded[0][0] <= 1
+    assert folded[0][1].select("user_id").distinct().count() == 1
+    assert spark.read.parquet(written[0]).count() == 1
+    want = backfill.demographic_state_after(spark, root)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_progress_stays_small_over_many_batches(spark, small_dir, monkeypatch):
+    """However many batches arrive, a reader needs one mark and a few change sets."""
+    monkeypatch.setattr(catch_up, "COMPACT_AFTER", 2)
+    root, rows = _split_copy(spark, small_dir, "wallet_transactions", 7)
+    for p in range(7):
+        rows.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(f"{root}/wallet_transactions.parquet")
+    work = tempfile.mkdtemp()
+    got = catch_up.transaction_deliveries_stream(spark, root, max_files=1, work=work)
+    assert catch_up.StateTable(spark, f"{work}/table", "transaction_id", got.columns).pending_change_sets() <= 2
+    assert got.agg(F.sum("deliveries")).first()[0] == rows.where("transaction_id is not null").count()
+    log = catch_up.BatchLog(spark, f"{work}/log", rows.schema)
+    for epoch in range(4):
+        if epoch == 2:
+            log.mark(epoch, "cut short", "started")
+        log.mark(epoch, f"a{epoch}", "started")
+        log.mark(epoch, f"a{epoch}", "done")
+    newest = log._newest()[1]
+    assert (newest.epoch, newest.void) == (3, ["cut short"])
+
+
 def test_landing_stream_matches_reference_sql(spark, sf_dir, duck):
     from ledgerloom.plans import landing as landing_jobs
 
