@@ -10,10 +10,10 @@ other user after the partial aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..schemas import ACTIVITY_COLUMNS, PAYMENT_LABEL
 from .codes import bounded_broadcast
@@ -105,17 +105,11 @@ def day_summary(qualified: DataFrame, run_date: dt.date) -> DataFrame:
     return daily_activity(day).drop("run_date")
 
 
-def _merge_values(o: str, n: str) -> list[Column]:
-    """Fold a day summary ``n`` into stored activity ``o``, all from old values.
+def _merge_values(old: Callable[[str], Column], new: Callable[[str], Column]) -> list[Column]:
+    """Fold the values of a day summary, ``new``, into stored ones, ``old``.
 
     Computed in one projection, so no rule sees another rule's output.
     """
-    def old(c: str) -> Column:
-        return F.col(f"{o}.{c}")
-
-    def new(c: str) -> Column:
-        return F.col(f"{n}.{c}")
-
     empty = F.array().cast("array<int>")
     keep_old_app = old("last_pay_date").isNotNull() & (
         new("last_pay_date").isNull() | (new("last_pay_date") < old("last_pay_date"))
@@ -147,7 +141,7 @@ def merge_day(state: DataFrame, day: DataFrame) -> DataFrame:
     """
     stored = state.select(*ACTIVITY_COLUMNS).withColumn("_stored", F.lit(True))
     joined = day.alias("n").join(stored.alias("o"), "user_id", "left")
-    merged = joined.select("user_id", *_merge_values("o", "n"), F.col("o._stored"), *[
+    merged = joined.select("user_id", *_merge_values(lambda c: F.col(f"o.{c}"), lambda c: F.col(f"n.{c}")), F.col("o._stored"), *[
         F.col(f"o.{c}").alias(f"_old_{c}") for c in MERGED_VALUES
     ])
     same = F.struct(*MERGED_VALUES).eqNullSafe(F.struct(*[F.col(f"_old_{c}").alias(c) for c in MERGED_VALUES]))
@@ -221,47 +215,27 @@ def written_days(state: DataFrame | None, summaries: DataFrame) -> DataFrame:
     """``(user_id, run_date)`` of every day whose merge writes the user's row,
     when the days are applied one by one in ascending order.
 
-    The state before and after each day are both closed forms over the user's
-    rows (stored row first, then day summaries), taken with per-user window
-    frames; a user has at most one row per day, so frames stay small.  The
-    day is written when the user is new or any value changes.  Set unions
-    are rebuilt per frame, so the work per user grows with the square of the
-    range's length: meant for ranges of days to weeks, not years.
+    A user has at most one row per day, and these are merged in order with the
+    user's row carried along, so the work grows in proportion to the days.  The
+    day is written when the user is new or any value changes.
     """
-    pos = F.datediff("run_date", F.lit(dt.date(1970, 1, 1))) + F.lit(10_000_000)
-    days = summaries.select("user_id", "run_date", F.lit(1).alias("_src"), pos.alias("_pos"), *MERGED_VALUES)
-    rows = days
-    if state is not None:
-        stored = state.select(
-            "user_id", F.lit(None).cast("date").alias("run_date"), F.lit(0).alias("_src"), F.lit(0).alias("_pos"),
-            *MERGED_VALUES,
-        )
-        rows = stored.unionByName(days)
-    order = Window.partitionBy("user_id").orderBy("_pos")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    empty = F.array().cast("array<int>")
-
-    def folded(w) -> Column:
-        return F.struct(
-            F.min("first_active_date").over(w).alias("first_active_date"),
-            F.min("first_pay_date").over(w).alias("first_pay_date"),
-            F.max("last_active_date").over(w).alias("last_active_date"),
-            F.max("last_pay_date").over(w).alias("last_pay_date"),
-            F.max(F.struct("last_active_date", "_src", "last_transaction_type")).over(w)
-            .last_transaction_type.alias("last_transaction_type"),
-            F.max(F.when(F.col("last_pay_date").isNotNull(), F.struct("last_pay_date", "_src", "last_pay_app_id")))
-            .over(w).last_pay_app_id.alias("last_pay_app_id"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("channel_ids", empty)).over(w))))
-            .alias("channel_ids"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("app_ids", empty)).over(w))))
-            .alias("app_ids"),
-        )
-
-    prior_days = F.coalesce(F.sum("_src").over(before), F.lit(0))
-    stored_row = F.first(F.when(F.col("_src") == 0, F.struct(*MERGED_VALUES)), ignorenulls=True).over(before)
-    prior = F.when(prior_days > 0, folded(before)).otherwise(stored_row)
-    marked = rows.select("user_id", "run_date", "_src", prior.alias("_prior"), folded(upto).alias("_after"))
-    return marked.where(
-        (F.col("_src") == 1) & (F.col("_prior").isNull() | ~F.col("_after").eqNullSafe(F.col("_prior")))
-    ).select("user_id", "run_date")
+    day = F.struct("run_date", *MERGED_VALUES)
+    days = summaries.groupBy("user_id").agg(F.array_sort(F.collect_list(day)).alias("_days"))
+    values = F.struct(*MERGED_VALUES).alias("_stored")
+    if state is None:
+        rows = days.withColumn("_stored", F.lit(None).cast(summaries.select(values).schema["_stored"].dataType))
+    else:
+        rows = days.join(state.select("user_id", values), "user_id", "left")
+
+    def merged(carried: Column, day: Column) -> Column:
+        row = F.struct(*_merge_values(lambda c: carried["row"][c], lambda c: day[c]))
+        # Named once, as the merged row is compared and carried on.
+        return F.transform(F.array(row), lambda after: F.struct(
+            after.alias("row"),
+            F.when(after.eqNullSafe(carried["row"]), carried["written"])
+            .otherwise(F.array_append(carried["written"], day["run_date"])).alias("written"),
+        ))[0]
+
+    start = F.struct(F.col("_stored").alias("row"), F.array().cast("array<date>").alias("written"))
+    written = F.aggregate("_days", start, merged, lambda carried: carried["written"])
+    return rows.select("user_id", F.explode(written).alias("run_date"))
