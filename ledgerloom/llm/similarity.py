@@ -5,7 +5,8 @@ The join finds every pair at or over the threshold.  It runs in two steps.
 First, documents that could be similar meet by signatures.  A document's
 shingles are cut into parts by hash.  Two similar documents differ in fewer
 shingles than there are parts, so at least one part is the same in both.  All
-documents with one such part form a star around the smallest of them.
+documents with one such part form a star around the smallest of them, and stars
+that overlap are joined in one place as long as they are small.
 
 Then signature trees join the documents of each star.  A tree's leaves are
 documents and its nodes hold the OR of their shingle bitmaps and the range of
@@ -20,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,9 @@ from ledgerloom.sources.tables import read_table
 
 #: Documents joined by one tree.
 BLOCK = 256
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.2
+#: Sets are cut into at most so many times the parts in which similar ones may differ.
+MOST_PARTS = 1.6
 FANOUT = 4
 #: Small stars share tasks of about so many documents.
 SMALL_TASK = 64
@@ -51,27 +55,60 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+class SizeClass(NamedTuple):
+    """How sets are cut whose larger one has at least ``low`` shingles.
+
+    Parts of fewer than ``least`` shingles are thin; ``spare`` of them are allowed for.
+    """
+
+    low: int
+    parts: int
+    least: int
+    spare: int
+
+
 @lru_cache
-def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """(smallest size, parts, empty parts allowed for) of each class of set sizes."""
+def size_classes(percent: int, largest: int) -> list[SizeClass]:
+    """The classes of all set sizes up to the largest, in order.
+
+    Unrelated texts with a common line may share a part that holds one shingle
+    of that line and no other, but hardly one with several.  So parts are as
+    large as they can be while enough of them hold several shingles.
+    """
     out, low = [], 1
     while low <= largest:
         high = max(low, math.ceil(low * CLASS_GROWTH) - 1)
         # Similar sets differ by at most this share of the sum of their sizes.
-        parts = 2 * high * (100 - percent) // (100 + percent) + 1
-        empty = parts * math.exp(-low / parts)
-        spare = math.ceil(empty + 4.5 * math.sqrt(empty)) + 2 if parts > 1 else 0
-        out.append((low, parts + spare, spare))
+        needed = 2 * high * (100 - percent) // (100 + percent) + 1
+        out.append(next(c for c in (_with_spare(low, needed, least) for least in (3, 2, 1)) if c))
         low = high + 1
     return out
 
 
+def _with_spare(low: int, needed: int, least: int) -> SizeClass | None:
+    """Add parts until the thin ones are allowed for; None if that takes too many."""
+    parts = needed
+    while needed > 1:
+        load = low / parts
+        thin = parts * math.exp(-load) * sum(load**i / math.factorial(i) for i in range(least))
+        # Sets with too many empty parts all meet, so these must be very rare; those with too many thin ones only add a few signatures.
+        spare = math.ceil(thin + (4.5 if least == 1 else 1) * math.sqrt(thin)) + (2 if least == 1 else 1)
+        if parts >= needed + spare:
+            break
+        parts = needed + spare
+        if least > 1 and parts > MOST_PARTS * needed:
+            return None
+        if least == 1:
+            break
+    return SizeClass(low, parts, least, parts - needed)
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set, at least one of which it shares with every similar set.
 
     It has one set of parts for each size class in which the larger of two
-    similar sets may fall.  Parts that are empty in both sets don't count as
-    shared unless a set has more of them than its class allows for.
+    similar sets may fall.  Thin parts don't count as shared, except between
+    sets that both have more of them than their class allows for.
     """
     n = len(shingles)
     if not n:
@@ -79,15 +116,19 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     out = []
     classes = size_classes(percent, 1 << (n * 100 // percent + 1).bit_length())
     mixed = mix(shingles)
-    for number, (low, parts, spare) in enumerate(classes):
-        above = classes[number + 1][0] if number + 1 < len(classes) else math.inf
+    for number, (low, parts, least, spare) in enumerate(classes):
+        above = classes[number + 1].low if number + 1 < len(classes) else math.inf
         if above <= n or low * percent > n * 100:
             continue
         part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sums = np.add.reduceat(mixed, starts)
         salt = np.uint64(number << 32)
-        out.append(mix(sums ^ mix(part[starts] + salt)))
+        full = np.diff(np.append(starts, n)) >= least
+        own = mix(sums ^ mix(part[starts] + salt))
+        out.append(own[full])
+        if parts - np.count_nonzero(full) > spare:
+            out.append(mix(own[~full]))
         if parts - len(starts) > spare:
             out.append(mix(np.array([salt + np.uint64(parts)])))
     return np.concatenate(out)
@@ -232,7 +273,11 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     """(node, root) of every set that is linked to another one."""
     spark = docs.sparkSession
     pairs = met(docs, words, percent).checkpoint()
-    stars = pairs.union(pairs.select("hub", "hub").distinct())
+    # All that meet directly or by others are joined in one place, if they are few, so that each text is sent there once.
+    meeting = components(pairs.toDF("a", "b")).checkpoint()
+    few = meeting.join(meeting.groupBy("root").count().filter(F.col("count") <= BLOCK), "root").select(F.col("root").alias("hub"), "node").checkpoint()
+    spread = pairs.join(few, "node", "left_anti")
+    stars = few.union(spread).union(spread.select("hub", "hub").distinct())
     blocks = F.ceil(F.col("count") / BLOCK).alias("blocks")
     sizes = stars.groupBy("hub").count().select("hub", blocks)
     part = F.pmod(F.xxhash64("node", "hub"), "blocks").alias("part")

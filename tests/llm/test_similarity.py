@@ -65,7 +65,7 @@ def test_texts_with_missing_or_repeated_numbers_are_linked(spark):
 def test_similar_sets_share_a_signature():
     rng = random.Random(9)
     for percent in (80, 85):
-        for n in [*range(1, 40), 97, 400, 1500]:
+        for n in [*range(1, 40), 97, 400, 600, 1100, 1500, 3001]:
             a = [f"s{rng.random()}" for _ in range(n)]
             size = n * 100 // percent
             for total in {n, (n + size) // 2, size}:
