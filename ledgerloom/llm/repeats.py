@@ -198,7 +198,9 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
     whole, and a null text is empty.  All rows and other columns stay.
     """
     spark = docs.sparkSession
-    given = docs.withColumn("text_id", F.xxhash64("text"))
+    # Other columns get names of their own meanwhile, so that none clashes with those used here.
+    kept = {c: "text" if c == "text" else f"given_{i}" for i, c in enumerate(docs.columns) if c not in ("kept", "n_bytes", "n_removed", "n_spans")}
+    given = docs.select(*[docs[c].alias(name) for c, name in kept.items()], F.xxhash64("text").alias("text_id"))
     folder = workspace(spark, "repeats")
     # Each text is searched once, however many documents share it; copies of a whole text go whole.
     once = given.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("documents"))
@@ -240,7 +242,7 @@ def without_repeats(docs: DataFrame, length: int = REPEATED_BYTES, anchor: int =
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     marked = given.join(marks, "text_id", "left").withColumn("cut", cut("text", "marks"))
-    return marked.select(*[marked[c] for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")], F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.*")
+    return marked.select(*[F.col(name).alias(c) for c, name in kept.items()], F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.*")
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -108,7 +108,8 @@ def test_passages_go_wherever_they_stand(spark):
                 gone[i : i + 200] = [True] * 200
         runs = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         want.append((number, len(b), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(b, gone) if not g)).hexdigest()))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "text as kept")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "text as kept", "'own' as text_id", "'own' as cut", "'own' as marks", "'own' as given_0")
     out = without_repeats(docs).collect()
+    assert {(r.text_id, r.cut, r.marks, r.given_0) for r in out} == {("own",) * 4}
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in out) == want
     assert without_repeats(docs.limit(0)).count() == 0
