@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bpe import tokenizer_definition, with_tokens
-from ledgerloom.llm.contamination import contained_items
+from ledgerloom.llm.contamination import without_leaks
 from ledgerloom.llm.lines import without_boilerplate
 from ledgerloom.llm.quality import good_documents
 from ledgerloom.llm.similarity import similar_groups
@@ -43,7 +43,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return docs.filter(F.size(contained_items(read_table(spark, root, "benchmark"))) == 0)
+    return without_leaks(docs, read_table(spark, root, "benchmark")).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

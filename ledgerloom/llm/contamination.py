@@ -5,20 +5,23 @@ and a larger one by its MinHash sketch: the shingles that are smallest under
 each of several hash functions.  A document that holds four fifths of an item
 holds each of these with the same chance, whatever else it contains, so missing
 all of them is next to impossible.  Exact shingle containment then decides.
+
+Sketches and documents meet in a Spark join, so the benchmark may be of any
+size.  A bitmap of fixed size first drops the shingles that no sketch holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
 from ledgerloom.llm.words import BLANKS_AND_MARKS, mix, shingles, word_hashes
+from ledgerloom.session import workspace
 from ledgerloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -27,13 +30,13 @@ LEAST_CONTAINED = 0.8
 SMALL_ITEM = 16
 #: Hash functions for larger items, more for each doubling of their size.
 SKETCH = 24
-#: Items are broadcast in slices of about so many bytes of text.
-SLICE_BYTES = 32 << 20
+#: The bitmap of sketch entries has two to this power bits (8 MB).
+BITMAP_BITS = 26
 
 
-def distinct_shingles(text: str | None) -> np.ndarray:
-    """Sorted shingles over words without ASCII punctuation."""
-    return np.unique(shingles(word_hashes(text, BLANKS_AND_MARKS), SHINGLE_WORDS))
+def words_of(text: str | None) -> np.ndarray:
+    """Hashes of the words, without ASCII punctuation."""
+    return word_hashes(text, BLANKS_AND_MARKS)
 
 
 def sketch(item: np.ndarray) -> np.ndarray:
@@ -45,62 +48,115 @@ def sketch(item: np.ndarray) -> np.ndarray:
     return np.unique([item[np.argmin(mix(item ^ salt))] for salt in salts])
 
 
-class Items(NamedTuple):
-    """A slice of the benchmark: item ids, their shingles, and the sketches' sorted entries."""
-
-    ids: list[int]
-    sets: list[np.ndarray]
-    keys: np.ndarray
-    owners: np.ndarray
-
-    @classmethod
-    def of(cls, rows: list[tuple[int, str]]) -> Items:
-        sets = [distinct_shingles(text) for _, text in rows]
-        keys = [sketch(s) for s in sets]
-        owners = np.repeat(np.arange(len(rows)), [len(k) for k in keys])
-        flat = np.concatenate([np.zeros(0, np.uint64), *keys])
-        order = np.argsort(flat, kind="stable")
-        return cls([i for i, _ in rows], sets, flat[order], owners[order])
-
-    def contained(self, text: str | None, least: float) -> list[tuple[int, float]]:
-        """(item id, containment) of every item of which the text holds at least that share."""
-        own = distinct_shingles(text)
-        low, high = np.searchsorted(self.keys, own, "left"), np.searchsorted(self.keys, own, "right")
-        hit = np.flatnonzero(high > low)
-        items = {int(o) for i in hit for o in self.owners[low[i] : high[i]]}
-        shares = [(self.ids[i], float(np.isin(self.sets[i], own).mean())) for i in sorted(items)]
-        return [(i, share) for i, share in shares if share >= least]
-
-
-def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED) -> Column:
-    """A column with the benchmark items that a document's ``text`` contains.
-
-    ``benchmark`` has (item_id, text); items without a word are ignored.  An
-    item of fewer than five words is found only in a text of just these words.
-    The column is an array of (item_id, containment), empty for clean, null and
-    empty texts.
+@F.pandas_udf(StructType().add("width", IntegerType()).add("entries", ArrayType(LongType())))
+def item_sketch(texts: pd.Series) -> pd.DataFrame:
+    """Words per shingle, five or all that the item has, and the sketch."""
+    words = [words_of(text) for text in texts]
+    return pd.DataFrame({
+        "width": [min(SHINGLE_WORDS, len(w)) for w in words],
+        "entries": [sketch(np.unique(shingles(w, SHINGLE_WORDS))).view(np.int64) for w in words],
+    })
+
+
+def entry_bitmap(entries: DataFrame) -> np.ndarray:
+    """A bitmap with one bit set for the leading bits of each entry."""
+    slot = f"shiftrightunsigned(entry, {64 - BITMAP_BITS})"
+    bits = entries.select(F.expr(f"{slot} div 64").alias("at"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))").alias("bit"))
+    table = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
+    bitmap[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def possible_entries(spark: SparkSession, bitmap: np.ndarray, widths: list[int]) -> Column:
+    """The shingles of ``text``, of each width, whose bit is set."""
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def search(text: str | None) -> np.ndarray:
+        words = words_of(text)
+        own = np.concatenate([shingles(words, width) for width in widths])
+        slots = own >> np.uint64(64 - BITMAP_BITS)
+        known = shared.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)
+        return np.unique(own[known == 1]).view(np.int64)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def entries(texts: pd.Series) -> pd.Series:
+        return pd.Series([search(text) for text in texts], dtype=object)
+
+    return entries("text")
+
+
+@F.pandas_udf(DoubleType())
+def containment(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The share of an item's distinct shingles that a text holds.
+
+    Pairs of one text follow each other, so its shingles are made once.
+    """
+    last, words, sets = None, None, {}
+    for texts, items in pairs:
+        shares = []
+        for text, item in zip(texts, items):
+            if text != last:
+                last, words, sets = text, words_of(text), {}
+            wanted = words_of(item)
+            width = min(SHINGLE_WORDS, len(wanted))
+            if width not in sets:
+                sets[width] = np.unique(shingles(words, width))
+            shares.append(float(np.isin(np.unique(shingles(wanted, width)), sets[width]).mean()))
+        yield pd.Series(shares, dtype=float)
+
+
+def text_key(text: str = "text") -> Column:
+    return F.md5(F.col(text).cast("binary"))
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
+    """The distinct texts that contain benchmark items, as (text_key, item_key, containment).
+
+    Keys are those of :func:`text_key`.  ``docs`` and ``benchmark`` need only a
+    ``text``; copies count once.  An item of fewer than five words is contained
+    where all its words stand in a row.  Null texts and those without a word
+    contain nothing and are contained in nothing.  The result is written to the
+    shared folder, so it is worked out once and joined by its real size.
     """
-    spark = benchmark.sparkSession
-    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + size // SLICE_BYTES
+    spark = docs.sparkSession
+    items = benchmark.filter("text is not null").select(text_key().alias("item_key"), F.col("text").alias("item")).dropDuplicates(["item_key"])
+    folder = workspace(spark, "benchmark-sketches")
+    items.withColumn("sketch", item_sketch("item")).select("item_key", "item", "sketch.*").filter("width > 0").write.parquet(folder)
+    items = spark.read.parquet(folder)
+    entries = items.select("item_key", F.explode("entries").alias("entry"))
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
 
-    def found(part: int) -> Column:
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).distinct().collect()
-        shared = spark.sparkContext.broadcast(Items.of(sorted(map(tuple, rows))))
+    texts = docs.filter("text is not null").select("text")
+    near = texts.select(text_key().alias("text_key"), F.explode(possible_entries(spark, entry_bitmap(entries), widths or [SHINGLE_WORDS])).alias("entry"))
+    folder = workspace(spark, "benchmark-candidates")
+    near.join(entries, "entry").select("text_key", "item_key").distinct().write.parquet(folder)
+    pairs = spark.read.parquet(folder)
 
-        @F.pandas_udf("array<struct<item_id:long,containment:double>>")
-        def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([[{"item_id": i, "containment": c} for i, c in shared.value.contained(t, least)] for t in texts], dtype=object)
+    texts = texts.withColumn("text_key", text_key()).join(pairs.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    both = pairs.join(items.select("item_key", "item"), "item_key").join(texts, "text_key")
+    folder = workspace(spark, "benchmark-leaks")
+    both.select("text_key", "item_key", containment("text", "item").alias("containment")).filter(F.col("containment") >= least).write.parquet(folder)
+    return spark.read.parquet(folder)
 
-        return search(F.col("text"))
 
-    return reduce(lambda a, b: F.concat(a, b), map(found, range(slices)))
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
+    """Documents that contain no benchmark item, with all their columns; null and empty texts stay."""
+    leaked = leaked_texts(docs, benchmark, least).select(F.col("text_key").alias("__leaked")).distinct()
+    return docs.join(leaked, text_key() == F.col("__leaked"), "left_anti")
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
+    """(doc_id, item_id, containment) of every document and each benchmark item that it contains.
+
+    Repeated documents give repeated rows, repeated items don't; null ids are kept.
+    """
+    found = leaked_texts(docs, benchmark, least)
+    ids = benchmark.select("item_id", text_key().alias("item_key")).distinct()
+    rows = docs.select("doc_id", text_key().alias("text_key"))
+    return rows.join(found.join(ids, "item_key"), "text_key").select("doc_id", "item_id", "containment")
 
 
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every pair of a document and a benchmark item of which it holds four fifths or more."""
-    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
-    found = docs.select("doc_id", F.explode(contained_items(benchmark)).alias("found"))
-    return found.select("doc_id", "found.item_id", "found.containment")
+    return leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

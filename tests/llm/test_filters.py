@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerloom.llm.contamination import contained_items
+from ledgerloom.llm.contamination import leaks, without_leaks
 from ledgerloom.llm.lines import without_boilerplate
 from ledgerloom.llm.quality import bad_chances, good_documents
 from ledgerloom.llm.search import top_products
@@ -77,12 +77,39 @@ def test_small_sites_lose_their_boilerplate(spark):
 def test_items_are_found_in_long_documents(spark):
     rng = random.Random(6)
     text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
-    items = [(i, text(rng.randint(6, 60))) for i in range(30)] + [(30, None), (31, ""), (32, "two words")]
+    items = [(i, text(rng.randint(6, 60))) for i in range(30)] + [(30, None), (31, ""), (32, "two words"), (33, "just three words"), (None, "an item without id")]
     docs = [(i, text(4000) + " (" + items[i][1].upper() + ") " + text(3000)) for i in range(30)]
     docs += [(40, text(5000)), (41, None), (42, ""), (43, "Two words!"), (44, " ".join(items[5][1].split()[: len(items[5][1].split()) // 2]))]
-    benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string")
-    found = spark.createDataFrame(docs, "doc_id long, text string").select("doc_id", F.explode(contained_items(benchmark)).alias("f")).collect()
-    assert sorted((r.doc_id, r.f.item_id) for r in found) == [*((i, i) for i in range(30)), (43, 32)]
+    docs += [(45, text(3000) + " just, THREE words " + text(3000)), (46, "just two three words"), (None, "an item without id"), (43, "Two words!")]
+    benchmark = spark.createDataFrame(items + items[:2], "item_id long, text string").withColumn("entry", F.lit("own column"))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("text_key", F.lit("own column"))
+    found = sorted(((r.doc_id, r.item_id) for r in leaks(frame, benchmark).collect()), key=str)
+    assert found == sorted([*((i, i) for i in range(30)), (43, 32), (43, 32), (45, 33), (None, None)], key=str)
+    clean = without_leaks(frame, benchmark)
+    assert clean.columns == frame.columns and sorted(r.doc_id for r in clean.collect()) == [40, 41, 42, 44, 46]
+    assert leaks(frame, benchmark.limit(0)).count() == 0 and leaks(frame.limit(0), benchmark).count() == 0
+
+
+def test_shares_of_items_match_brute_force(spark):
+    rng = random.Random(7)
+    text = lambda n: [rng.choice("abcdefghijklmnop") + str(rng.randint(0, 99)) for _ in range(n)]
+    runs = lambda words, k: {tuple(words[i : i + k]) for i in range(len(words) - k + 1)}
+    items = [text(rng.choice([1, 3, 4, 5, 6, 14, 24, 54, 104, 404])) for _ in range(60)]
+    docs = []
+    for item in items:
+        # Keep from under to over four fifths of the item, in one or two pieces.
+        cut = max(1, round(len(item) * rng.uniform(0.7, 0.95)))
+        docs += [text(300) + item[:cut] + text(200), text(50) + item[: cut // 2] + ["x"] + item[cut // 2 :] + text(400)]
+    want = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            k = min(5, len(item))
+            share = len(runs(item, k) & runs(doc, k)) / len(runs(item, k))
+            if share >= 0.8:
+                want[d, i] = share
+    frames = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): r.containment for r in leaks(*frames).collect()}
+    assert got == want and 0.8 <= min(want.values()) < 0.85
 
 
 def test_top_products_match_brute_force(spark):
