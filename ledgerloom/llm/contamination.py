@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from ledgerloom.llm.words import BLANKS_AND_MARKS, mix, shingles, word_hashes
 from ledgerloom.session import workspace
@@ -30,7 +30,7 @@ LEAST_CONTAINED = 0.8
 SMALL_ITEM = 16
 #: Hash functions for larger items, more for each doubling of their size.
 SKETCH = 24
-#: The bitmap of sketch entries has two to this power bits (8 MB).
+#: Bitmaps have two to this power bits (8 MB).
 BITMAP_BITS = 26
 
 
@@ -58,32 +58,36 @@ def item_sketch(texts: pd.Series) -> pd.DataFrame:
     })
 
 
-def entry_bitmap(entries: DataFrame) -> np.ndarray:
-    """A bitmap with one bit set for the leading bits of each entry."""
-    slot = f"shiftrightunsigned(entry, {64 - BITMAP_BITS})"
-    bits = entries.select(F.expr(f"{slot} div 64").alias("at"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))").alias("bit"))
-    table = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
-    bitmap[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return bitmap
+class Bitmap:
+    """Says of 64-bit values whether they can be among given ones, with one bit for each value's leading bits."""
 
+    def __init__(self, values: DataFrame):
+        """``values`` has a long column ``value``; the bitmap has the same size for any number of them."""
+        slot = f"shiftrightunsigned(value, {64 - BITMAP_BITS})"
+        bits = values.select(F.expr(f"{slot} div 64").alias("at"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))").alias("bit"))
+        table = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+        bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
+        bitmap[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+        self.shared = values.sparkSession.sparkContext.broadcast(bitmap)
 
-def possible_entries(spark: SparkSession, bitmap: np.ndarray, widths: list[int]) -> Column:
-    """The shingles of ``text``, of each width, whose bit is set."""
-    shared = spark.sparkContext.broadcast(bitmap)
+    def may_hold(self, values: np.ndarray) -> np.ndarray:
+        slots = values >> np.uint64(64 - BITMAP_BITS)
+        return self.shared.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
 
+
+def possible_entries(sketches: Bitmap, widths: list[int]) -> Column:
+    """The shingles of ``text``, of each width, that can be in a sketch."""
     def search(text: str | None) -> np.ndarray:
         words = words_of(text)
         own = np.concatenate([shingles(words, width) for width in widths])
-        slots = own >> np.uint64(64 - BITMAP_BITS)
-        known = shared.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)
-        return np.unique(own[known == 1]).view(np.int64)
+        return np.unique(own[sketches.may_hold(own)]).view(np.int64)
 
     @F.pandas_udf(ArrayType(LongType()))
     def entries(texts: pd.Series) -> pd.Series:
         return pd.Series([search(text) for text in texts], dtype=object)
 
-    return entries("text")
+    # A filter on the result would otherwise search every text twice.
+    return entries.asNondeterministic()("text")
 
 
 @F.pandas_udf(DoubleType())
@@ -127,23 +131,37 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CON
     entries = items.select("item_key", F.explode("entries").alias("entry"))
     widths = sorted(row.width for row in items.select("width").distinct().collect())
 
-    texts = docs.filter("text is not null").select("text")
-    near = texts.select(text_key().alias("text_key"), F.explode(possible_entries(spark, entry_bitmap(entries), widths or [SHINGLE_WORDS])).alias("entry"))
     folder = workspace(spark, "benchmark-candidates")
-    near.join(entries, "entry").select("text_key", "item_key").distinct().write.parquet(folder)
-    pairs = spark.read.parquet(folder)
+    near = docs.filter("text is not null").select("text", text_key().alias("text_key"))
+    near = near.withColumn("entries", possible_entries(Bitmap(entries.select(F.col("entry").alias("value"))), widths or [SHINGLE_WORDS]))
+    near.filter(F.size("entries") > 0).write.parquet(folder)
+    near = spark.read.parquet(folder)
 
-    texts = texts.withColumn("text_key", text_key()).join(pairs.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    pairs = near.select("text_key", F.explode("entries").alias("entry")).join(entries, "entry").select("text_key", "item_key").distinct()
+    texts = near.select("text_key", "text").dropDuplicates(["text_key"])
     both = pairs.join(items.select("item_key", "item"), "item_key").join(texts, "text_key")
     folder = workspace(spark, "benchmark-leaks")
     both.select("text_key", "item_key", containment("text", "item").alias("containment")).filter(F.col("containment") >= least).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def possibly_leaked(leaked: DataFrame) -> Column:
+    """Whether ``text`` can be among the leaked ones, so that few clean documents need to meet them in a join."""
+    keys = Bitmap(leaked.select(F.xxhash64("text_key").alias("value")))
+
+    @F.pandas_udf(BooleanType())
+    def possible(values: pd.Series) -> pd.Series:
+        return pd.Series(keys.may_hold(values.to_numpy().view(np.uint64)))
+
+    return possible(F.xxhash64(text_key()))
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
     """Documents that contain no benchmark item, with all their columns; null and empty texts stay."""
-    leaked = leaked_texts(docs, benchmark, least).select(F.col("text_key").alias("__leaked")).distinct()
-    return docs.join(leaked, text_key() == F.col("__leaked"), "left_anti")
+    leaked = leaked_texts(docs, benchmark, least)
+    possible = possibly_leaked(leaked)
+    leaked = leaked.select(F.col("text_key").alias("__leaked")).distinct()
+    return docs.filter(~possible).union(docs.filter(possible).join(leaked, text_key() == F.col("__leaked"), "left_anti"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
@@ -153,7 +171,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED)
     """
     found = leaked_texts(docs, benchmark, least)
     ids = benchmark.select("item_id", text_key().alias("item_key")).distinct()
-    rows = docs.select("doc_id", text_key().alias("text_key"))
+    rows = docs.filter(possibly_leaked(found)).select("doc_id", text_key().alias("text_key"))
     return rows.join(found.join(ids, "item_key"), "text_key").select("doc_id", "item_id", "containment")
 
 
