@@ -29,9 +29,15 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
-RUN = "[A-Za-z0-9+/_=-]{20,}"
-#: Words, rules and plain numbers are no candidates: a random string mixes letters and digits.
-MIXED = "[A-Za-z].*[0-9]|[0-9].*[A-Za-z]"
+#: Characters of random strings, and two neighbours of which one is a digit, capital or small letter and the other isn't.
+MARKED = "[A-Za-z0-9+/_=-]"
+CHANGE = "(?:[0-9](?=[A-Za-z])|[A-Z](?=[a-z0-9])|[a-z](?=[A-Z0-9]))"
+#: Strings of under 24 characters with fewer than two such changes can't reach a
+#: score of 3, and no threshold is lower at the rate below; all others are tested.
+RUN = f"(?<!{MARKED})(?:(?={MARKED}{{24}})|(?={MARKED}*?{CHANGE}{MARKED}*?{CHANGE})){MARKED}+"
+#: Long texts are searched piece by piece.  A piece ends where no span can go on:
+#: after a character that no span holds, or after a blank between two words.
+PIECE = r"""(?s).{2000}.*?(?:(?<=[^A-Za-z0-9+/_.=:"'\x20-])|(?<=[^\x20:="']\x20)(?=[^\x20:=]))|.+"""
 FALSE_DISCOVERY_RATE = 0.001
 #: Of each encoding: the size of its alphabet, the squared distance of readable
 #: strings from uniform use of it times that size, and their share of neighbours
@@ -40,14 +46,15 @@ ENCODINGS = {"hex": (16.0, 1.5, 0.12), "base32": (32.0, 1.0, 0.08), "base64": (6
 SCORE_STEP = 0.25
 
 
-def matches(text: Column, pattern: str, kind: str, keep: str | None = None) -> Column:
+def matches(text: Column, at: Column, pattern: str, kind: str, keep: str | None = None) -> Column:
     """Array of (start, kind_order, end, kind, found) of all leftmost matches, in code points.
 
     The text between matches and the matches alternate, so running lengths give
-    the positions.  ``keep`` is a pattern that a match must contain to be listed.
+    the positions.  ``at`` is where the text starts.  ``keep`` is a pattern that
+    a match must contain to be listed.
     """
     item = "struct<start:int,kind_order:int,end:int,kind:string,found:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{item}>").alias("out"))
+    begin = F.struct(at.cast("int").alias("at"), F.array().cast(f"array<{item}>").alias("out"))
     steps = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
@@ -101,12 +108,13 @@ def tested(strings: Column) -> Column:
             F.when(x["encoding"] == "hex", ENCODINGS["hex"][i]).when(x["encoding"] == "base32", ENCODINGS["base32"][i])
             .otherwise(ENCODINGS["base64"][i]) for i in range(3)
         )
-        kind = lambda c: F.when(c < 58, 0).when(c < 91, 1).otherwise(2)
+        # Marks such as - and _ have no class: words joined by them change none.
+        kind = lambda c: F.when(c.between(48, 57), 0).when(c.between(65, 90), 1).when(c.between(97, 122), 2)
         length = F.size(codes) - 1
         pairs = lambda f: F.aggregate(
             F.zip_with(F.slice(codes, 1, length), F.slice(codes, 2, length), f), F.lit(0.0), lambda s, v: s + v
         )
-        changes = pairs(lambda a, b: (kind(a) != kind(b)).cast("double"))
+        changes = pairs(lambda a, b: F.when(kind(a) != kind(b), 1.0).otherwise(0.0))
         products = pairs(lambda a, b: (a - x["mean"]) * (b - x["mean"]))
         spread = F.aggregate(codes, F.lit(1e-9), lambda s, c: s + (c - x["mean"]) * (c - x["mean"]))
         uniform = (size - 1 + n * skew - (x["squares"] * size / n - n)) / F.sqrt(2 * (size - 1) + 4 * n * skew)
@@ -138,6 +146,28 @@ def score_thresholds(scores: DataFrame, rate: float) -> dict[int, float]:
     return {row.length_class: row.step * SCORE_STEP for row in least.collect()}
 
 
+def searched(text: Column) -> Column:
+    """Per piece of a text, its pattern spans and its tested strings.
+
+    Strings and spans are compared within a piece only, so that the work grows
+    with the length of the text.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    starts = F.aggregate(pieces, F.array(F.lit(0)), lambda s, p: F.concat(s, F.array(F.element_at(s, -1) + F.length(p))))
+    placed = F.filter(F.arrays_zip(pieces.alias("text"), starts.alias("at")), lambda p: p["text"].isNotNull())
+
+    def spans(p: Column) -> Column:
+        find = lambda *pattern: matches(p["text"], p["at"], *pattern)
+        base = F.concat(find(ASSIGN, "assign", ASSIGN_LONG), find(ACCESS, "access"), find(HEX, "hex"))
+        return F.struct(base.alias("base"), tested(find(RUN, "random")).alias("strings"))
+
+    def compared(p: Column) -> Column:
+        covered = lambda s: F.exists(p["base"], lambda b: (b["start"] < s["match"]["end"]) & (s["match"]["start"] < b["end"]))
+        return F.struct(p["base"].alias("base"), F.transform(p["strings"], lambda s: s.withField("covered", covered(s))).alias("strings"))
+
+    return F.transform(F.transform(placed, spans), compared)
+
+
 def with_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``base`` and ``spans``, arrays of (start, kind_order, end, kind), to documents.
 
@@ -145,20 +175,23 @@ def with_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     overlap none of them.  Both are ordered by start, then kind.  Positions are
     code points with exclusive ends.  A null or empty text has no spans.  All
     rows stay, repeated ones too, and columns with those two names are replaced.
+    ``rate`` is at most 0.001, the rate for which strings are chosen.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.concat(matches(text, ASSIGN, "assign", ASSIGN_LONG), matches(text, ACCESS, "access"), matches(text, HEX, "hex"))
-    strings = tested(matches(text, RUN, "random", MIXED))
-    least = score_thresholds(docs.select(F.explode(strings).alias("s")).select("s.length_class", "s.score"), rate)
+    if not 0 < rate <= FALSE_DISCOVERY_RATE:
+        raise ValueError(f"rate must be above 0 and at most {FALSE_DISCOVERY_RATE}")
+    found = docs.withColumn("__pieces", searched(F.coalesce(F.col("text"), F.lit(""))))
+    strings = F.flatten(F.transform("__pieces", lambda p: p["strings"]))
+    least = score_thresholds(found.select(F.explode(strings).alias("s")).select("s.length_class", "s.score"), rate)
 
     def random(s: Column) -> Column:
         enough = F.lit(False)
         for length_class, score in least.items():
             enough = enough | ((s["length_class"] == length_class) & (s["score"] >= score))
-        return enough & ~F.exists("base", lambda b: (b["start"] < s["match"]["end"]) & (s["match"]["start"] < b["end"]))
+        return enough & ~s["covered"]
 
-    found = docs.withColumn("base", F.array_sort(base))
-    found = found.withColumn("spans", F.array_sort(F.concat("base", F.transform(F.filter(strings, random), lambda s: s["match"]))))
+    base = F.flatten(F.transform("__pieces", lambda p: p["base"]))
+    random_spans = F.transform(F.filter(strings, random), lambda s: s["match"])
+    found = found.withColumns({"base": F.array_sort(base), "spans": F.array_sort(F.concat(base, random_spans))}).drop("__pieces")
     plain = lambda name: F.transform(name, lambda x: x.dropFields("found"))
     return found.withColumns({"base": plain("base"), "spans": plain("spans")})
 
