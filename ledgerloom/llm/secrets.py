@@ -32,11 +32,11 @@ KINDS = ("assign", "access", "hex", "random")
 #: Characters of random strings, and two neighbours of which one is a digit, capital or small letter and the other isn't.
 MARKED = "[A-Za-z0-9+/_=-]"
 CHANGE = "(?:[0-9](?=[A-Za-z])|[A-Z](?=[a-z0-9])|[a-z](?=[A-Z0-9]))"
-#: Strings of under 24 characters with fewer than two such changes can't reach a
+#: Strings of under 23 characters with fewer than two such changes can't reach a
 #: score of 3, and no threshold is lower at the rate below; all others are tested.
 #: Plain words have one at most, and are passed over first as that is quicker.
-PLAIN = f"[A-Z]?[a-z]{{0,22}}+(?!{MARKED})"
-RUN = f"(?<!{MARKED})(?!{PLAIN})(?:(?={MARKED}{{24}})|(?={MARKED}*?{CHANGE}{MARKED}*?{CHANGE})){MARKED}+"
+PLAIN = f"[A-Z]?[a-z]{{0,21}}+(?!{MARKED})"
+RUN = f"(?<!{MARKED})(?!{PLAIN})(?:(?={MARKED}{{23}})|(?={MARKED}*?{CHANGE}{MARKED}*?{CHANGE})){MARKED}+"
 #: Long texts are searched piece by piece.  A piece ends where no span can go on:
 #: after a character that no span holds, or after a blank between two words.
 PIECE = r"""(?s).{2000}.*?(?:(?<=[^A-Za-z0-9+/_.=:"'\x20-])|(?<=[^\x20:="']\x20)(?=[^\x20:=]))|.+"""
