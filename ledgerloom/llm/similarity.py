@@ -276,7 +276,7 @@ def verified(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Data
     # All that meet directly or by others are joined in one place, if they are few, so that each text is sent there once.
     meeting = components(pairs.toDF("a", "b")).checkpoint()
     few = meeting.join(meeting.groupBy("root").count().filter(F.col("count") <= BLOCK), "root").select(F.col("root").alias("hub"), "node").checkpoint()
-    spread = pairs.join(few, "node", "left_anti")
+    spread = pairs.join(few, "node", "left_anti").select("hub", "node")
     stars = few.union(spread).union(spread.select("hub", "hub").distinct())
     blocks = F.ceil(F.col("count") / BLOCK).alias("blocks")
     sizes = stars.groupBy("hub").count().select("hub", blocks)

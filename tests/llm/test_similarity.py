@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from ledgerloom.llm import similarity
 from ledgerloom.llm.repeats import without_repeats
 from ledgerloom.llm.similarity import signatures, similar_groups
 from ledgerloom.llm.suffixes import repeated_starts, sorted_strings, starts_found_in
@@ -48,6 +49,24 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert sorted(map(tuple, got.collect())) == groups_of(rows, k, percent)
 
 
+def test_copies_in_a_large_group_are_linked_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    rng = random.Random(3)
+    first = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(first))]
+    # Made-up families: their texts are close to each other, and mostly too far from the first text and other families.
+    for _ in range(40):
+        changed = rng.sample(range(150), 3)
+        text = [f"x{rng.random()}" if i in changed else word for i, word in enumerate(first)]
+        for _ in range(3):
+            text = list(text)
+            text[rng.randrange(150)] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(text)))
+    rng.shuffle(rows)
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert sorted(map(tuple, got.collect())) == groups_of(rows, 4, 85)
+
+
 def test_texts_with_missing_or_repeated_numbers_are_linked(spark):
     def text(name, *edits):
         return " ".join(f"{name}{'x' if i in edits else ''}{i}" for i in range(200))
