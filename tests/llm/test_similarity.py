@@ -49,14 +49,15 @@ def test_groups_match_all_pairs(spark, k, percent):
     assert sorted(map(tuple, got.collect())) == groups_of(rows, k, percent)
 
 
-def test_copies_in_a_large_group_are_linked_to_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("changes", [3, 1])
+def test_copies_in_a_large_group_are_linked_to_each_other(spark, monkeypatch, changes):
     monkeypatch.setattr(similarity, "BLOCK", 8)
     rng = random.Random(3)
     first = [f"w{i}" for i in range(150)]
     rows = [(0, " ".join(first))]
     # Made-up families: their texts are close to each other, and mostly too far from the first text and other families.
     for _ in range(40):
-        changed = rng.sample(range(150), 3)
+        changed = rng.sample(range(150), changes)
         text = [f"x{rng.random()}" if i in changed else word for i, word in enumerate(first)]
         for _ in range(3):
             text = list(text)
