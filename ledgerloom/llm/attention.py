@@ -12,7 +12,7 @@ their counts in the corpus, so no token is impossible.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -27,7 +27,7 @@ SHARED = 64
 BEFORE = BANDS[-1] + SHARED
 #: Windows computed at once, in scoring and in a training step.
 BATCH = 256
-TRAINED_BATCH = 128
+TRAINED_BATCH = 256
 
 Weights = dict[str, np.ndarray]
 
@@ -182,16 +182,14 @@ def _by_token(tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(weights: Weights, rare: np.ndarray, inputs: np.ndarray, targets: np.ndarray, steps: int, rate: float, seed: int) -> Weights:
-    """New weights after so many steps of Adam over random batches of the windows."""
-    rng = np.random.default_rng(seed)
+def train(weights: Weights, rare: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> Weights:
+    """New weights after one step of Adam for each batch of inputs and targets."""
     weights = {name: w.copy() for name, w in weights.items()}
     mean = {name: np.zeros_like(w) for name, w in weights.items()}
     square = {name: np.zeros_like(w) for name, w in weights.items()}
-    for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(inputs), TRAINED_BATCH)
-        _, grads = log_chances(weights, rare, inputs[chosen], targets[chosen], gradient=True)
-        now = np.float32(rate * min(1, step / 10) * (1 - 0.7 * step / steps) / (1 - 0.9**step))
+    for step, (inputs, targets) in enumerate(batches, 1):
+        _, grads = log_chances(weights, rare, inputs, targets, gradient=True)
+        now = np.float32(rate * min(1, step / 10) / (1 + step / 20) ** 0.5 / (1 - 0.9**step))
         for name, g in grads.items():
             mean[name] += np.float32(0.1) * (g - mean[name])
             square[name] += np.float32(0.01) * (g * g - square[name])

@@ -6,8 +6,9 @@ there can be follows from the limit on their share.  The others meet their count
 in a join, where none of them has more than that share of the rows.
 
 The attention model is trained where the texts lie: in each round every task
-improves its own copy on windows drawn from all of its texts, and the copies are
-averaged.  More input means more tasks, and so more training text.
+improves its own copy on its next share of the windows of its texts, and the
+copies are averaged.  After all rounds, every window of every training text has
+been learned from.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,13 @@ FREQUENT_WORDS = 1 << 22
 COUNTED_WORDS = 1 << 20
 #: Words of which a process remembers the number.
 KNOWN_WORDS = 400_000
+#: Words hashed at once.
+HASHED_WORDS = 1 << 16
 ROUNDS = 2
-STEPS = 80
+#: A task with few texts goes over them again until it has made so many steps.
+LEAST_STEPS = 80
+#: Windows that are put in random order together.
+SHUFFLED = 1 << 15
 RATES = (0.05, 0.02)
 #: Weights are averaged in parts of so many numbers.
 PART = 1024
@@ -50,7 +57,9 @@ def _words(text: pa.Scalar) -> list[bytes]:
 
 
 def _numbers(words: Iterable[bytes]) -> np.ndarray:
-    return word_hashes(b" ".join(words).decode("utf-8", "replace")).astype(np.int64)
+    words = list(words)
+    parts = [word_hashes(b" ".join(words[i : i + HASHED_WORDS]).decode("utf-8", "replace")) for i in range(0, len(words), HASHED_WORDS)]
+    return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -172,45 +181,50 @@ class Ranks:
         return attention.windows(self.rank.take(own), self.shown.take(own))
 
 
-def trained(texts: DataFrame, ranks: Ranks, rounds: int = ROUNDS, steps: int = STEPS) -> attention.Weights:
-    """Weights fitted to the token ids of the training texts, one copy per task and round.
+def share_of_windows(texts: Iterable[bytes | pa.Buffer], ranks: Ranks, turn: int, rounds: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows that are due in one round, in pools of bounded size; over all rounds each comes once."""
+    waiting, size, passed = [], 0, 0
+    for ids in texts:
+        inputs, targets = ranks.windows(ids)
+        due = slice((turn - passed) % rounds, None, rounds)
+        passed += len(inputs)
+        waiting.append((inputs[due], targets[due]))
+        size += len(waiting[-1][0])
+        if size >= SHUFFLED:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*waiting)))
 
-    Every task draws as many windows as its steps need, all with equal chance.
-    """
+
+def training_batches(pools: Iterable[tuple[np.ndarray, np.ndarray]], rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of each pool in random order, a batch at a time."""
+    steps = 0
+    for inputs, targets in pools:
+        again = True
+        while again:
+            for chosen in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // attention.TRAINED_BATCH)):
+                yield inputs[chosen], targets[chosen]
+                steps += 1
+            again = steps < LEAST_STEPS
+
+
+def trained(texts: DataFrame, ranks: Ranks, rounds: int = ROUNDS) -> attention.Weights:
+    """Weights fitted to the token ids of all training texts, one copy per task and round."""
     context = texts.sparkSession.sparkContext
     weights = attention.new_weights(ranks.counts)
     rare = attention.rare_chances(ranks.counts)
-    wanted = steps * attention.TRAINED_BATCH
 
     for turn in range(rounds):
         shared = context.broadcast((ranks, weights, rare))
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks, weights, rare = shared.value
-            seed = TaskContext.get().partitionId() * rounds + turn
-            rng = np.random.default_rng(seed)
-            # The windows with the smallest random keys are a fair draw from all of them.
-            drawn, limit, size = [], 1.0, 0
-
-            def smallest() -> list[tuple[np.ndarray, ...]]:
-                keys, inputs, targets = map(np.concatenate, zip(*drawn))
-                first = np.argsort(keys)[:wanted]
-                return [(keys[first], inputs[first], targets[first])]
-
-            for batch in batches:
-                for ids in batch.column(0):
-                    keys = rng.random(len(ids.as_buffer()) // 4 // attention.SPAN + 1)
-                    chosen = np.flatnonzero(keys < limit)
-                    if len(chosen):
-                        inputs, targets = ranks.windows(ids.as_buffer())
-                        drawn.append((keys[chosen], inputs[chosen], targets[chosen]))
-                        size += len(chosen)
-                    if size > 2 * wanted:
-                        drawn = smallest()
-                        limit, size = drawn[0][0][-1], wanted
-            if drawn:
-                _, inputs, targets = smallest()[0]
-                better = attention.train(weights, rare, inputs, targets, steps, RATES[min(turn, len(RATES) - 1)], seed)
+            rng = np.random.default_rng(TaskContext.get().partitionId() * rounds + turn)
+            pools = share_of_windows((ids.as_buffer() for batch in batches for ids in batch.column(0)), ranks, turn, rounds)
+            first = next(pools, None)
+            if first is not None:
+                better = attention.train(weights, rare, training_batches(chain([first], pools), rng), RATES[min(turn, len(RATES) - 1)])
                 flat = np.concatenate([better[name].ravel() for name in sorted(better)])
                 parts = [flat[i : i + PART].tobytes() for i in range(0, len(flat), PART)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], names=["part", "weights"])

@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -37,6 +38,20 @@ def test_chances_of_the_next_token_sum_to_one_and_ignore_later_ones():
     assert np.allclose(whole[:20], part, atol=1e-5)
 
 
+@pytest.mark.parametrize("texts", [3, 900])
+def test_the_model_learns_from_every_window(monkeypatch, texts):
+    monkeypatch.setattr(likelihood, "SHUFFLED", 5000)
+    monkeypatch.setattr(likelihood, "LEAST_STEPS", 1)
+    rng = np.random.default_rng(5)
+    # Made-up token ids, all different, so that each window can be told from the others.
+    ends = np.cumsum(rng.integers(1, 900, texts))
+    ids = np.split(np.arange(ends[-1], dtype=np.int32), ends[:-1])
+    ranks = SimpleNamespace(windows=attention.windows)
+    rounds = [likelihood.training_batches(likelihood.share_of_windows(ids, ranks, turn, 2), rng) for turn in range(2)]
+    targets = np.concatenate([targets.ravel() for batches in rounds for _, targets in batches])
+    assert np.array_equal(np.sort(targets[targets >= 0]), np.arange(ends[-1]))
+
+
 def counted(rows):
     words = [re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None] for _, text, _ in rows]
     held = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, *_ in rows]
