@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: A number of eight bytes starts with as many zero bytes as there are of these that its inverse reaches.
+_LOWEST = np.array([(1 << 64) - (1 << 8 * (8 - i)) for i in range(1, 8)], dtype=np.uint64)
+
 
 def joined(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """All strings in one array, each ended by a zero, and where each starts."""
@@ -16,6 +19,14 @@ def joined(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(lengths) - lengths
 
 
+def eight_bytes(data: np.ndarray, n: int) -> np.ndarray:
+    """The eight bytes from each of the first n positions on, as one number that sorts like them."""
+    words = np.zeros(n, dtype=np.uint64)
+    for i in range(8):
+        words = (words << np.uint64(8)) | data[i : n + i]
+    return words
+
+
 def suffix_array(data: np.ndarray, n: int) -> np.ndarray:
     """The first n positions, sorted by the bytes that follow.
 
@@ -23,9 +34,7 @@ def suffix_array(data: np.ndarray, n: int) -> np.ndarray:
     the compared length by sorting only groups that are still tied, by the rank
     of the position that lies the compared length ahead.
     """
-    words = np.zeros(n, dtype=np.uint64)
-    for i in range(8):
-        words = (words << np.uint64(8)) | data[i : n + i]
+    words = eight_bytes(data, n)
     order = np.argsort(words)
     words = words[order]
     first = np.append(True, words[1:] != words[:-1])
@@ -48,32 +57,26 @@ def suffix_array(data: np.ndarray, n: int) -> np.ndarray:
         width *= 2
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
     """For each place in the suffix array, the bytes shared with the place before, up to ``depth``.
 
-    Kasai's rule, that moving on by one byte loses at most one shared byte, is
-    applied to all strings side by side, one position of each at a time.
+    Neighbours are compared eight bytes at a time, all that still agree side by
+    side.  No shared bytes reach past the end of a string.
     """
-    before = np.full(len(order), -1)
-    before[order[1:]] = order[:-1]
+    words = eight_bytes(data, len(data) - 8)
     shared = np.zeros(len(order), dtype=np.int64)
-    active = np.argsort(-lengths, kind="stable")
-    begins, sizes = starts[active], lengths[active]
-    common = np.zeros(len(active), dtype=np.int64)
-    for step in range(int(sizes[0]) if len(sizes) else 0):
-        count = int(np.searchsorted(-sizes, -step, side="left"))
-        at = begins[:count] + step
-        other = before[at]
-        common = np.maximum(common[:count] - 1, 0)
-        common[other < 0] = 0
-        growing = np.flatnonzero(other >= 0)
-        while len(growing):
-            a, b, have = at[growing], other[growing], common[growing]
-            byte = data[a + have]
-            growing = growing[(byte == data[b + have]) & (byte != 0) & (have < depth)]
-            common[growing] += 1
-        shared[at] = common
-    return shared[order]
+    growing = np.arange(1, len(order))
+    own, before = order[1:], order[:-1]
+    for have in range(0, depth, 8):
+        differ = words[own + have] ^ words[before + have]
+        ended = np.flatnonzero(differ)
+        # The first byte is the highest, so equal bytes leave leading zeros.
+        shared[growing[ended]] = have + np.searchsorted(_LOWEST, ~differ[ended], side="right")
+        agree = np.flatnonzero(differ == 0)
+        growing, own, before = growing[agree], own[agree], before[agree]
+    shared[growing] = depth
+    left = np.repeat(np.cumsum(lengths + 1) - 1, lengths + 1) - np.arange(len(order))
+    return np.minimum(np.minimum(shared, left[order]), depth)
 
 
 def repeated_starts(strings: list[bytes], depth: int) -> list[np.ndarray]:
@@ -81,7 +84,7 @@ def repeated_starts(strings: list[bytes], depth: int) -> list[np.ndarray]:
     data, starts = joined(strings, depth)
     lengths = np.array([len(s) for s in strings])
     order = suffix_array(data, int(starts[-1] + lengths[-1]) + 1)
-    long = common_prefixes(data, order, starts, lengths, depth) >= depth
+    long = common_prefixes(data, order, lengths, depth) >= depth
     flags = np.zeros(len(order), dtype=bool)
     flags[order] = long | np.append(long[1:], False)
     return [flags[a : a + n - depth + 1] for a, n in zip(starts, lengths)]

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import similarity
@@ -110,6 +112,14 @@ def test_repeated_strings_match_counting():
         assert starts_found_in(strings[:1], sorted_strings(strings[1:], depth), depth)[0].tolist() == [p in other for p in parts[0]]
 
 
+def test_long_strings_are_compared_in_few_steps():
+    data = random.Random(2).randbytes(600_000).replace(b"\xff", b"\xfe")
+    began = time.process_time()
+    flags = repeated_starts([data + data[:300]], 200)[0]
+    assert time.process_time() - began < 5
+    assert np.flatnonzero(flags).tolist() == [*range(101), *range(len(data), len(data) + 101)]
+
+
 def test_passages_go_wherever_they_stand(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefghié") for _ in range(rng.randint(2, 9)))
