@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -26,7 +26,10 @@ from tokenizers import Tokenizer
 from ledgerloom.sources.tables import read_table
 
 LEAF_CHARS = 128
-TABLE_PIECES = 400_000
+#: Pieces that a process remembers, about 30 MB.
+TABLE_PIECES = 100_000
+#: Texts whose ids and decoded text a task holds at once.
+TEXTS = 256
 #: Letters that lower-casing and Unicode composition treat one by one, and a mark after them.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([^A-Za-z0-9\\s'\x7f-\U0010ffff]*)")
 
@@ -146,6 +149,14 @@ def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.js
         return file.read()
 
 
+def encoded(batches: Iterable[pd.Series], own: PieceEncoder) -> Iterator[pd.DataFrame]:
+    """Ids of all texts and what they decode to, in order, for few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            ids = [own.encode(t) for t in batch.iloc[at : at + TEXTS]]
+            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+
+
 def with_tokens(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     """Add ``tokens``: struct of ``ids`` (binary, little-endian 32-bit) and ``decoded``.
 
@@ -156,18 +167,15 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text") -> DataFra
 
     @F.pandas_udf("ids binary, decoded string")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = encoder(shared.value)
-        for texts in batches:
-            ids = [own.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+        return encoded(batches, encoder(shared.value))
 
     return docs.withColumn("tokens", tokens(F.col(text)))
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Per document: doc_id, n_tokens, and SHA-256 of its ids and of its decoded text."""
-    encoded = with_tokens(docs.select("doc_id", "text"), definition)
-    return encoded.select(
+    tokens = with_tokens(docs.select("doc_id", "text"), definition)
+    return tokens.select(
         "doc_id",
         (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(F.col("tokens.ids"), 256).alias("ids_sha256"),

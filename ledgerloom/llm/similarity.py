@@ -40,6 +40,8 @@ CLASS_GROWTH = 1.2
 #: Sets are cut into at most so many times the parts in which similar ones may differ.
 MOST_PARTS = 1.6
 FANOUT = 4
+#: Texts whose signatures a task holds at once.
+SIGNED = 256
 #: Small stars share tasks of about so many documents.
 SMALL_TASK = 64
 #: Nodes of this level, with 16 documents each, are compared document by document.
@@ -134,20 +136,20 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(hub, node) of set fingerprints that share a signature, the smallest of them being the hub.
+def _rows(names: tuple[str, str], keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(nodes.astype(np.int64))], names=names)
 
-    All sets with one signature meet at one hub.  Rows arrive sorted and are
-    read as a stream, so a signature that very many sets share takes no memory.
-    """
-    def rows_of(names: tuple[str, str], keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(nodes.astype(np.int64))], names=names)
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
+def signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(key, node) of every signature and fingerprint of the texts in the first column.
+
+    A text has hundreds of signatures, so those of few texts are held at once.
+    """
+    seen = set()
+    for batch in batches:
+        for at in range(0, len(batch), SIGNED):
             keys, nodes = [np.zeros(0, np.uint64)], []
-            for text in batch.column(0):
+            for text in batch.column(0).slice(at, SIGNED):
                 own = shingle_set(text.as_py(), words)
                 node = fingerprint(own)
                 if node not in seen:
@@ -155,8 +157,15 @@ def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     keys.append(signatures(own, percent))
                     nodes.append((node, len(keys[-1])))
             counts = np.array(nodes, dtype=np.int64).reshape(-1, 2)
-            yield rows_of(("key", "node"), np.concatenate(keys), np.repeat(counts[:, 0], counts[:, 1]))
+            yield _rows(("key", "node"), np.concatenate(keys), np.repeat(counts[:, 0], counts[:, 1]))
 
+
+def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(hub, node) of set fingerprints that share a signature, the smallest of them being the hub.
+
+    All sets with one signature meet at one hub.  Rows arrive sorted and are
+    read as a stream, so a signature that very many sets share takes no memory.
+    """
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, hub = None, None
         for batch in batches:
@@ -167,9 +176,9 @@ def met(texts: DataFrame, words: int, percent: int) -> DataFrame:
             hubs = np.append(hub if key is not None else 0, nodes[first])[np.searchsorted(first, np.arange(len(keys)), side="right")]
             key, hub = keys[-1], hubs[-1]
             pairs = np.unique(np.stack([hubs, nodes], axis=1)[hubs != nodes], axis=0)
-            yield rows_of(("hub", "node"), pairs[:, 0], pairs[:, 1])
+            yield _rows(("hub", "node"), pairs[:, 0], pairs[:, 1])
 
-    rows = texts.select("text").mapInArrow(signed, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    rows = texts.select("text").mapInArrow(lambda batches: signed(batches, words, percent), "key long, node long").repartition("key").sortWithinPartitions("key", "node")
     return rows.mapInArrow(joined, "hub long, node long").distinct()
 
 

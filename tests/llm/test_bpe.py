@@ -5,10 +5,11 @@ import random
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.bpe import PieceEncoder, token_digests, tokenizer_definition, with_tokens
+from ledgerloom.llm.bpe import PieceEncoder, encoded, token_digests, tokenizer_definition, with_tokens
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,12 @@ def test_documents_keep_rows_and_columns(spark, definition):
     assert digests[0].ids_sha256 == hashlib.sha256(ids).hexdigest()
     assert digests[0].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert token_digests(docs.limit(0), definition).count() == 0
+
+
+def test_few_texts_are_decoded_at_once(definition):
+    own = PieceEncoder(definition)
+    # Made-up texts, with one null.
+    texts = [None, *(f"text number {i}" for i in range(1000))]
+    out = list(encoded(iter([pd.Series(texts), pd.Series([], dtype=object)]), own))
+    assert max(map(len, out)) * 3 < len(texts)
+    assert pd.concat(out)["ids"].tolist() == [own.encode(t) for t in texts]

@@ -7,11 +7,12 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import similarity
 from ledgerloom.llm.repeats import without_repeats
-from ledgerloom.llm.similarity import signatures, similar_groups
+from ledgerloom.llm.similarity import signatures, signed, similar_groups
 from ledgerloom.llm.suffixes import repeated_starts, sorted_strings, starts_found_in
 from ledgerloom.llm.words import shingle_set
 
@@ -100,6 +101,14 @@ def test_similar_sets_share_a_signature():
                 assert set(signatures(sets[0], percent)) & set(signatures(sets[1], percent)), (n, total)
 
 
+def test_signatures_of_few_texts_are_held_at_once():
+    # Made-up texts, all different.
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}-{j}" for j in range(200)) for i in range(2000)]})
+    out = list(signed(iter([texts]), 5, 80))
+    assert max(map(len, out)) * 5 < sum(map(len, out))
+    assert len({node for batch in out for node in batch["node"].to_pylist()}) == 2000
+
+
 def test_repeated_strings_match_counting():
     rng = random.Random(1)
     for _ in range(150):
