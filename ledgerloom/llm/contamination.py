@@ -110,6 +110,13 @@ def containment(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Ser
         yield pd.Series(shares, dtype=float)
 
 
+def contained(pairs: DataFrame, least: float) -> DataFrame:
+    """The pairs (text_key, item_key, text, item) whose text holds that share of the item, with the share as ``containment``."""
+    # A filter on the result would otherwise compare every pair twice, in two processes for each task.
+    share = containment.asNondeterministic()("text", "item").alias("containment")
+    return pairs.select("text_key", "item_key", share).filter(F.col("containment") >= least)
+
+
 def text_key(text: str = "text") -> Column:
     return F.md5(F.col(text).cast("binary"))
 
@@ -141,7 +148,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CON
     texts = near.select("text_key", "text").dropDuplicates(["text_key"])
     both = pairs.join(items.select("item_key", "item"), "item_key").join(texts, "text_key")
     folder = workspace(spark, "benchmark-leaks")
-    both.select("text_key", "item_key", containment("text", "item").alias("containment")).filter(F.col("containment") >= least).write.parquet(folder)
+    contained(both, least).write.parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerloom.llm.contamination import leaks, without_leaks
+from ledgerloom.llm.contamination import contained, leaks, without_leaks
 from ledgerloom.llm.lines import without_boilerplate
 from ledgerloom.llm.quality import bad_chances, good_documents
 from ledgerloom.llm.search import top_products
@@ -112,6 +112,13 @@ def test_shares_of_items_match_brute_force(spark):
     assert got == want and 0.8 <= min(want.values()) < 0.85
 
 
+def test_each_pair_is_compared_once(spark):
+    pairs = spark.createDataFrame([("t", "i", "one two three four five six", "two three four five six"), ("t", "j", "one two", "six")], "text_key string, item_key string, text string, item string")
+    found = contained(pairs, 0.8)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(row) for row in found.collect()] == [("t", "i", 1.0)]
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-40, 40, (700, 8))
